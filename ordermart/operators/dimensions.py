@@ -36,8 +36,8 @@ def single_variant_members(lines: DataFrame, key: str, attributes: list[str], wh
         F.col("variants") > 1,
         F.raise_error(F.concat(F.lit(f"{what} with more than one variant of {', '.join(attributes)}: "), F.col(key))),
     )
-    first = attributes[0]
-    return members.select(key, F.coalesce(guard.cast("string"), F.col(first)).alias(first), *attributes[1:])
+    # The guard sits on the key column itself, so no projection can prune it away.
+    return members.select(F.coalesce(guard.cast("string"), F.col(key)).alias(key), *attributes)
 
 
 def greatest_members(lines: DataFrame, key: str, attributes: list[str]) -> DataFrame:

@@ -135,3 +135,84 @@ def null_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conform_to_staging_types_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed amounts, quantity and row id of the cleaned extract."""
     return clean_orders(*extract_inputs(spark, tables_dir)).select("row_id", "sales", "quantity", "discount", "profit")
+
+
+# DuckDB reference SQL over ``order_extract`` and ``extract_files``, stating the
+# cleaning rules independently of the Spark plan.
+
+# Unicode White_Space characters, as a character class of RE2.
+_WS = r"[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_TOKENS = "'', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None'"
+_NUM = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_PLAIN = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
+
+
+def _whole_sql(c: str, to: str) -> str:
+    d = f"TRY_CAST({c} AS DOUBLE)"
+    return f"CASE WHEN regexp_full_match({c}, '{_NUM}') AND {d} = floor({d}) THEN CAST({d} AS {to}) END"
+
+
+def _date_sql(c: str) -> str:
+    return (
+        f"coalesce(CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime({c}, '%m/%d/%Y')::DATE END, "
+        f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime({c}, '%Y-%m-%d')::DATE END)"
+    )
+
+
+def _amount_sql(c: str, scale: int, to: str) -> str:
+    v = f"replace({c}, ',', '')"
+    return f"CASE WHEN regexp_full_match({v}, '{_PLAIN}') THEN CAST(round(CAST({v} AS DECIMAL(38,18)), {scale}) AS {to}) END"
+
+
+_TYPED = {"sales": _amount_sql("sales", 2, "DECIMAL(12,2)"), "profit": _amount_sql("profit", 2, "DECIMAL(12,2)"),
+          "discount": _amount_sql("discount", 4, "DECIMAL(6,4)"), "quantity": _whole_sql("quantity", "INTEGER"),
+          "row_id": _whole_sql("row_id", "BIGINT"), "order_date": _date_sql("order_date"), "ship_date": _date_sql("ship_date")}
+
+# Every line of an accepted file, cells cleaned and typed, repeats kept; row_id NULL on non-data lines.
+PARSED_EXTRACT_LINES_SQL = f"""
+WITH hdr AS (
+  SELECT file_name, lower(regexp_replace(regexp_replace(h, '[^A-Za-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g')) AS name
+  FROM (SELECT file_name, unnest(header) AS h FROM extract_files)
+), names AS (SELECT file_name, name, count(*) AS n FROM hdr GROUP BY ALL),
+verdict AS (
+  SELECT file_name,
+         count(*) FILTER (WHERE name IN ({", ".join(f"'{c}'" for c in ORDER_LINE_COLUMNS)})) AS present,
+         count(*) FILTER (WHERE n > 1 OR name = '') AS bad
+  FROM names GROUP BY file_name
+), accepted AS (SELECT file_name FROM verdict WHERE present = {len(ORDER_LINE_COLUMNS)} AND bad = 0),
+stripped AS (
+  SELECT source_file, line_no, row_id AS raw_row_id,
+         {", ".join(f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g') AS {c}" for c in ORDER_LINE_COLUMNS)}
+  FROM order_extract WHERE source_file IN (SELECT file_name FROM accepted)
+), cells AS (
+  SELECT source_file, line_no, raw_row_id,
+         {", ".join(f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}" for c in ORDER_LINE_COLUMNS)}
+  FROM stripped
+)
+SELECT source_file, line_no, raw_row_id,
+       {", ".join(f"{_TYPED.get(c, c)} AS {c}" for c in ORDER_LINE_COLUMNS)}
+FROM cells
+"""
+
+# One row per row id: the first data line by (source_file, line_no).
+CLEAN_ORDERS_SQL = f"""
+SELECT {", ".join(CLEAN_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY source_file, line_no) AS rn
+  FROM ({PARSED_EXTRACT_LINES_SQL}) WHERE row_id IS NOT NULL
+) WHERE rn = 1
+"""
+
+CLEANING_SUMMARY_SQL = f"""
+SELECT raw_rows, rows_after_filter, raw_rows - rows_after_filter AS dropped_non_data, rows_kept,
+       rows_after_filter - rows_kept AS dropped_duplicates
+FROM (SELECT count(*) AS raw_rows, count(row_id) AS rows_after_filter, count(DISTINCT row_id) AS rows_kept
+      FROM ({PARSED_EXTRACT_LINES_SQL}))
+"""
+
+CLEAN_NULL_COUNTS_SQL = f"""
+SELECT count(*) FILTER (WHERE order_id IS NULL) AS order_id, count(*) FILTER (WHERE order_date IS NULL) AS order_date,
+       count(*) FILTER (WHERE customer_id IS NULL) AS customer_id, count(*) FILTER (WHERE product_id IS NULL) AS product_id
+FROM ({CLEAN_ORDERS_SQL})
+"""
+
+CLEAN_AMOUNTS_SQL = f"SELECT row_id, sales, quantity, discount, profit FROM ({CLEAN_ORDERS_SQL})"

@@ -57,3 +57,33 @@ def normalize_headers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_file_headers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_file_headers(read_extract_files(spark, tables_dir))
+
+
+# DuckDB reference SQL over the manifest table ``extract_files``.
+
+# Snake-case column name of each header field.
+NORMALIZED_HEADERS_SQL = """
+SELECT file_name, CAST(pos AS INTEGER) AS position, raw_header,
+       lower(regexp_replace(regexp_replace(raw_header, '[^A-Za-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g')) AS column_name
+FROM (SELECT file_name, unnest(header) AS raw_header, unnest(generate_series(1, len(header))) AS pos FROM extract_files)
+"""
+
+_REQUIRED_LIST = ", ".join(f"'{c}'" for c in ORDER_LINE_COLUMNS)
+
+# Per file: missing, repeated and extra names, and whether the header is accepted.
+HEADER_VERDICTS_SQL = f"""
+WITH names AS (
+  SELECT file_name, column_name, count(*) AS n FROM ({NORMALIZED_HEADERS_SQL}) GROUP BY ALL
+), req AS (SELECT unnest([{_REQUIRED_LIST}]) AS column_name),
+per_file AS (
+  SELECT f.file_name,
+    coalesce((SELECT list(r.column_name ORDER BY r.column_name) FROM req r
+              WHERE r.column_name NOT IN (SELECT column_name FROM names n WHERE n.file_name = f.file_name)), []) AS missing,
+    coalesce((SELECT list(n.column_name ORDER BY n.column_name) FROM names n
+              WHERE n.file_name = f.file_name AND (n.n > 1 OR n.column_name = '')), []) AS repeated,
+    coalesce((SELECT list(n.column_name ORDER BY n.column_name) FROM names n
+              WHERE n.file_name = f.file_name AND n.column_name NOT IN (SELECT column_name FROM req)), []) AS extra
+  FROM extract_files f
+)
+SELECT file_name, missing, repeated, extra, len(missing) = 0 AND len(repeated) = 0 AS accepted FROM per_file
+"""

@@ -201,3 +201,74 @@ def not_null_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     clean = clean_orders(*extract_inputs(spark, tables_dir))
     return not_null_violations(clean, ["row_id", "order_id", "order_date"], ["row_id", "source_file"])
+
+
+# DuckDB reference SQL over ``staged_lines`` (the fact is built as in the star schema).
+
+
+def _fact_sql() -> str:
+    from ordermart.plans.star import FACT_SALES_SQL
+
+    return FACT_SALES_SQL
+
+
+_FACT = _fact_sql()
+
+ROW_COUNTS_SQL = f"SELECT (SELECT count(*) FROM staged_lines) AS stg_rows, (SELECT count(*) FROM ({_FACT})) AS fact_rows"
+
+DUPLICATE_ID_COUNTS_SQL = f"""
+SELECT (SELECT count(*) - count(DISTINCT row_id) FROM staged_lines) AS stg_duplicate_row_id_count,
+       (SELECT count(*) - count(DISTINCT row_id) FROM ({_FACT})) AS fact_duplicate_row_id_count
+"""
+
+REQUIRED_NULL_COUNTS_SQL = f"""
+SELECT CAST(sum(CASE WHEN order_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_order_id,
+       CAST(sum(CASE WHEN order_date IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_order_date
+FROM ({_FACT})
+"""
+
+UNRESOLVED_KEY_COUNTS_SQL = f"""
+SELECT {", ".join(f"CAST(sum(CASE WHEN {k} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_{k}" for k in ("customer_key", "product_key", "geo_key", "ship_mode_key"))}
+FROM ({_FACT})
+"""
+
+NUMERIC_RANGE_COUNTS_SQL = f"""
+SELECT CAST(sum(CASE WHEN sales < 0 THEN 1 ELSE 0 END) AS BIGINT) AS negative_sales_rows,
+       CAST(sum(CASE WHEN quantity < 0 THEN 1 ELSE 0 END) AS BIGINT) AS negative_quantity_rows,
+       CAST(sum(CASE WHEN discount < 0 OR discount > 1 THEN 1 ELSE 0 END) AS BIGINT) AS invalid_discount_rows
+FROM ({_FACT})
+"""
+
+SHIP_BEFORE_ORDER_COUNT_SQL = f"SELECT CAST(count_if(ship_date < order_date) AS BIGINT) AS ship_before_order_rows FROM ({_FACT})"
+
+SCORECARD_SQL = f"""
+SELECT * FROM ({ROW_COUNTS_SQL}), ({DUPLICATE_ID_COUNTS_SQL}), ({REQUIRED_NULL_COUNTS_SQL}), ({UNRESOLVED_KEY_COUNTS_SQL}),
+              ({NUMERIC_RANGE_COUNTS_SQL}), ({SHIP_BEFORE_ORDER_COUNT_SQL})
+"""
+
+UNIQUE_KEY_CONFLICTS_SQL = """
+SELECT 'customer' AS dimension, customer_id AS natural_key, count(*) AS variants
+FROM (SELECT DISTINCT customer_id, customer_name, segment FROM staged_lines WHERE customer_id IS NOT NULL)
+GROUP BY customer_id HAVING count(*) > 1
+UNION ALL
+SELECT 'geo', concat_ws('|', coalesce(country, ''), coalesce(state, ''), coalesce(city, ''), coalesce(postal_code, ''),
+       coalesce(region, '')), count(*)
+FROM (SELECT DISTINCT country, state, city, postal_code, region FROM staged_lines
+      WHERE country IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL AND region IS NOT NULL)
+GROUP BY 2 HAVING count(*) > 1
+"""
+
+
+def _clean_sql() -> str:
+    from ordermart.plans.extract import CLEAN_ORDERS_SQL
+
+    return CLEAN_ORDERS_SQL
+
+
+# Cleaned extract rows missing a required staging column.
+REQUIRED_COLUMN_GAPS_SQL = f"""
+SELECT row_id, source_file,
+       list_filter([CASE WHEN row_id IS NULL THEN 'row_id' END, CASE WHEN order_id IS NULL THEN 'order_id' END,
+                    CASE WHEN order_date IS NULL THEN 'order_date' END], lambda x: x IS NOT NULL) AS missing
+FROM ({_clean_sql()}) WHERE row_id IS NULL OR order_id IS NULL OR order_date IS NULL
+"""
