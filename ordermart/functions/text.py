@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 # Exact cell values that mean "missing" once surrounding whitespace is stripped.
 MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None"]
 
-# Leading or trailing runs of Unicode white space (tab, CR, U+00A0, U+3000, U+2003 ...).
-# Spark's trim() removes only ASCII spaces, hence the regular expression.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: U+0009..U+000D, U+0020, U+0085, U+00A0, U+1680,
+# U+2000..U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_unicode_space(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space from a string column."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space from a string column.
+
+    Spark's one-argument ``trim`` removes only ASCII spaces; trimming the whole set
+    of white-space characters is exact and much cheaper than a regular expression.
+    """
+    return F.trim(c, F.lit(UNICODE_WHITE_SPACE))
 
 
 def blank_to_null(c: Column, tokens: list[str] | None = None) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.parsing import parse_date, parse_plain_decimal, parse_whole_number
-from ordermart.functions.text import clean_text, strip_unicode_space
+from ordermart.functions.text import blank_to_null, strip_unicode_space
 from ordermart.operators.dedupe import keep_first_per_key
 from ordermart.plans.headers import accepted_files
 from ordermart.schemas import ORDER_LINE_COLUMNS, STAGING_SCHEMA, TEXT_COLUMNS
@@ -35,11 +35,21 @@ def clean_cells(lines: DataFrame) -> DataFrame:
     Amounts stay wide (decimal(38, scale)) and rounded; :func:`conform_to_staging_types`
     narrows them and fails on overflow.
     """
-    t = {c: clean_text(F.col(c)) for c in ORDER_LINE_COLUMNS}
+    # Strip every cell once, then blank the missing-value tokens, then parse. Each step
+    # reads its input several times, and separate projections (which the optimizer
+    # keeps apart because the expressions are not cheap) stop that work from repeating.
+    stripped = lines.select(
+        "source_file", "line_no", F.col("row_id").alias("raw_row_id"),
+        *[strip_unicode_space(F.col(c)).alias(c) for c in ORDER_LINE_COLUMNS],
+    )
+    texts = stripped.select(
+        "source_file", "line_no", "raw_row_id", *[blank_to_null(F.col(c)).alias(c) for c in ORDER_LINE_COLUMNS]
+    )
+    t = {c: F.col(c) for c in ORDER_LINE_COLUMNS}
     cols = [
         F.col("source_file"),
         F.col("line_no"),
-        F.col("row_id").alias("raw_row_id"),
+        F.col("raw_row_id"),
         parse_whole_number(t["row_id"], "bigint").alias("row_id"),
         t["order_id"].alias("order_id"),
         parse_date(t["order_date"]).alias("order_date"),
@@ -48,7 +58,7 @@ def clean_cells(lines: DataFrame) -> DataFrame:
     cols += [t[c].alias(c) for c in TEXT_COLUMNS if c != "order_id"]
     cols += [parse_plain_decimal(t[c], s).alias(c) for c, s in AMOUNT_SCALES.items()]
     cols.append(parse_whole_number(t["quantity"], "int").alias("quantity"))
-    return lines.select(*cols)
+    return texts.select(*cols)
 
 
 def conform_to_staging_types(df: DataFrame) -> DataFrame:

@@ -19,8 +19,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_extract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw extract lines, one row per (source_file, line_no), every cell as text."""
-    return read_table(spark, tables_dir, "order_extract")
+    """Raw extract lines, one row per (source_file, line_no), every cell as text.
+
+    Cleaning is CPU-heavy string work. When the files give fewer scan partitions than
+    the cluster has task slots (a few large, unsplittable row groups), the lines are
+    spread evenly first; with many input files no extra shuffle is added.
+    """
+    return spread_if_narrow(read_table(spark, tables_dir, "order_extract"))
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if it has fewer partitions."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
 def read_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
