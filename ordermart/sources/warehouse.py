@@ -1,9 +1,10 @@
 """Warehouse layout: one Parquet folder per table under a root folder.
 
-Tables are replaced as a full refresh. Because Parquet folders have no
-multi-table transactions, a build first materialises every new table in scratch
-storage, validates them there, and only then overwrites the published tables, so a
-failed validation leaves every published table untouched.
+Tables are replaced as a full refresh. Parquet folders have no multi-table
+transactions, so a build first materialises every new table in scratch storage,
+validates them there, and only then overwrites the published tables: a failed
+validation leaves every published table untouched. A crash during the final
+overwrites needs a rerun, which is idempotent.
 """
 
 from __future__ import annotations
@@ -13,6 +14,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def warehouse_root(spark: SparkSession, root: str | None = None) -> str:
+    """``root`` if given, else ``ordermart`` under the session's ``spark.sql.warehouse.dir``."""
+    if root:
+        return root.rstrip("/")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/ordermart"
+
+
 def table_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
@@ -21,22 +29,22 @@ def read_warehouse_table(spark: SparkSession, root: str, name: str) -> DataFrame
     return spark.read.parquet(table_dir(root, name))
 
 
-def scratch_root(spark: SparkSession, fallback_root: str) -> str:
+def scratch_root(spark: SparkSession, root: str) -> str:
     """Shared folder for intermediate tables: ``spark.checkpoint.dir`` when the
-    cluster names one, else ``_scratch`` under the warehouse root given by the caller."""
+    cluster names one, else ``_scratch`` under the warehouse root."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    return configured.rstrip("/") if configured else f"{fallback_root.rstrip('/')}/_scratch"
+    return configured.rstrip("/") if configured else f"{root.rstrip('/')}/_scratch"
 
 
-def new_scratch_dir(spark: SparkSession, fallback_root: str) -> str:
+def new_scratch_dir(spark: SparkSession, root: str) -> str:
     """A fresh folder under :func:`scratch_root`, unique to this run."""
-    return f"{scratch_root(spark, fallback_root)}/run-{uuid.uuid4().hex}"
+    return f"{scratch_root(spark, root)}/run-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once to ``path`` and return a DataFrame reading it back.
 
-    This cuts the lineage: later validations and writes read the stored rows instead
+    This cuts the lineage: validations and final writes read the stored rows instead
     of recomputing the plan, and a lost executor only re-reads files.
     """
     df.write.mode("errorifexists").parquet(path)
@@ -44,7 +52,7 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def replace_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite table ``name`` under ``root`` with ``df`` (a full refresh; reruns never accumulate)."""
+    """Overwrite table ``name`` under ``root`` with ``df``: a full refresh, so reruns never accumulate."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -52,8 +60,12 @@ def replace_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
 
 
 def remove_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created itself (scratch of the current run)."""
+    """Delete a folder this library created in the current run (its scratch folder)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(hpath, True)
+
+
+class ValidationError(RuntimeError):
+    """New tables break a constraint; nothing was published."""
