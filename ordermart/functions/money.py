@@ -18,16 +18,18 @@ def money_sum(c: Column | str) -> Column:
     return F.sum(col).cast(MONEY_SUM_TYPE)
 
 
-def exact_ratio(num: Column, den: Column, scale: int = 4) -> Column:
+def exact_ratio(num: Column, den: Column, scale: int = 4, input_places: int = 2) -> Column:
     """``num / den`` rounded half away from zero to ``scale`` places, exactly and once.
 
-    Both arguments are decimals with at most two places (sums of amounts). The
-    quotient is taken on whole hundredths with an exact integer division, so no
-    intermediate rounding can move the last digit. NULL when ``den`` is 0 or NULL.
+    Both arguments are decimals (or integers) with at most ``input_places`` decimal
+    places. The quotient is taken on whole units of 10^-input_places with an exact
+    integer division, so no intermediate rounding can move the last digit. NULL when
+    ``den`` is 0 or NULL.
     """
     unit = 10 ** scale
-    p = (num * 100).cast("decimal(38,0)")
-    s = (den * 100).cast("decimal(38,0)")
+    shift = 10 ** input_places
+    p = (num * shift).cast("decimal(38,0)")
+    s = (den * shift).cast("decimal(38,0)")
     # |p/s| rounded half up = floor((2|p|*unit + |s|) / (2|s|))
     numer = (F.abs(p) * (2 * unit) + F.abs(s)).cast("decimal(38,0)")
     denom = (F.abs(s) * 2).cast("decimal(38,0)")

@@ -311,3 +311,77 @@ def surrogate_key_stability_job(spark: SparkSession, tables_dir: str, cutoff: dt
     stg = staging_of(spark, tables_dir)
     ts = default_run_ts(stg)
     return surrogate_key_stability(stg, cutoff or ts, ts)
+
+
+# DuckDB reference SQL over ``order_extract``, ``extract_files`` and ``staged_lines``.
+
+
+def _sql():
+    from ordermart.plans.extract import CLEAN_ORDERS_SQL, PARSED_EXTRACT_LINES_SQL
+
+    return PARSED_EXTRACT_LINES_SQL, CLEAN_ORDERS_SQL
+
+
+_PARSED, _CLEAN = _sql()
+_OTHER = ", ".join(_DATA_COLUMNS)
+
+REPEATED_ROW_IDS_SQL = f"""
+WITH d AS (SELECT * FROM ({_PARSED}) WHERE row_id IS NOT NULL)
+SELECT row_id, count(*) AS copies, count(DISTINCT ({_OTHER})) > 1 AS conflicting,
+       arg_min(source_file, (source_file, line_no)) AS kept_file, arg_min(line_no, (source_file, line_no)) AS kept_line,
+       list(DISTINCT source_file ORDER BY source_file) AS files
+FROM d GROUP BY row_id HAVING count(*) > 1
+"""
+
+NON_DATA_LINES_SQL = f"""
+SELECT source_file, line_no, raw_row_id, CAST(sales AS DECIMAL(22,2)) AS stated_sales FROM ({_PARSED}) WHERE row_id IS NULL
+"""
+
+_ALL_LINES_PARSED = _PARSED.replace("FROM order_extract WHERE source_file IN (SELECT file_name FROM accepted)", "FROM order_extract")
+
+FILE_RECONCILIATION_SQL = f"""
+WITH p AS (
+  SELECT source_file, count(row_id) AS data_lines, sum(CASE WHEN row_id IS NOT NULL THEN sales END) AS line_sales,
+         sum(CASE WHEN row_id IS NULL THEN sales END) AS footer_sales
+  FROM ({_ALL_LINES_PARSED}) GROUP BY source_file
+)
+SELECT f.file_name, coalesce(p.data_lines, 0) AS data_lines, f.declared_rows,
+       coalesce(coalesce(p.data_lines, 0) = f.declared_rows, false) AS count_ok,
+       CAST(p.line_sales AS DECIMAL(22,2)) AS line_sales, CAST(p.footer_sales AS DECIMAL(22,2)) AS footer_sales,
+       coalesce(CAST(p.line_sales AS DECIMAL(22,2)) = CAST(p.footer_sales AS DECIMAL(22,2)), false) AS sales_ok
+FROM extract_files f LEFT JOIN p ON p.source_file = f.file_name
+"""
+
+LATE_LINES_SQL = f"""
+SELECT d.source_file AS file_name, count(*) AS lines,
+       count(*) FILTER (WHERE CAST(f.received_at AS DATE) - d.order_date > 60) AS late_lines, min(d.order_date) AS oldest_order_date
+FROM ({_PARSED}) d JOIN extract_files f ON f.file_name = d.source_file
+WHERE d.row_id IS NOT NULL AND d.order_date IS NOT NULL GROUP BY d.source_file
+"""
+
+POSTAL_SHAPES_SQL = f"""
+SELECT shape, count(*) AS rows, min(postal_code) AS example FROM (
+  SELECT postal_code, regexp_replace(regexp_replace(postal_code, '[0-9]', '9', 'g'), '\\pL', 'A', 'g') AS shape
+  FROM ({_CLEAN}) WHERE postal_code IS NOT NULL
+) WHERE shape <> '99999' GROUP BY shape
+"""
+
+CUSTOMER_VARIANTS_SQL = f"""
+SELECT customer_id, count(DISTINCT (customer_name, segment)) AS variants,
+       list(DISTINCT customer_name ORDER BY customer_name) FILTER (WHERE customer_name IS NOT NULL) AS names, count(*) AS rows
+FROM ({_CLEAN}) WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(DISTINCT (customer_name, segment)) > 1
+"""
+
+PRODUCT_ATTRIBUTE_CONFLICTS_SQL = """
+WITH g AS (
+  SELECT product_id, max(category) AS c, max(sub_category) AS sc, max(product_name) AS pn,
+         count(DISTINCT category) AS nc, count(DISTINCT sub_category) AS nsc, count(DISTINCT product_name) AS npn,
+         coalesce(list(DISTINCT product_name ORDER BY product_name) FILTER (WHERE product_name IS NOT NULL), []) AS names,
+         coalesce(list(DISTINCT sub_category ORDER BY sub_category) FILTER (WHERE sub_category IS NOT NULL), []) AS sub_categories
+  FROM staged_lines WHERE product_id IS NOT NULL GROUP BY product_id
+)
+SELECT product_id, names, sub_categories, pn AS chosen_name, sc AS chosen_sub_category,
+       EXISTS (SELECT 1 FROM staged_lines s WHERE s.product_id = g.product_id AND s.category IS NOT DISTINCT FROM g.c
+               AND s.sub_category IS NOT DISTINCT FROM g.sc AND s.product_name IS NOT DISTINCT FROM g.pn) AS found_together
+FROM g WHERE nc > 1 OR nsc > 1 OR npn > 1
+"""
