@@ -317,12 +317,13 @@ def surrogate_key_stability_job(spark: SparkSession, tables_dir: str, cutoff: dt
 
 
 def _sql():
-    from ordermart.plans.extract import CLEAN_ORDERS_SQL, PARSED_EXTRACT_LINES_SQL
+    from ordermart.plans import extract
 
-    return PARSED_EXTRACT_LINES_SQL, CLEAN_ORDERS_SQL
+    return (extract.PARSED_EXTRACT_LINES_SQL, extract.CLEAN_ORDERS_SQL, extract.EXTRACT_CELLS_SQL,
+            extract.PARSED_ALL_EXTRACT_LINES_SQL, extract.ACCEPTED_FILES_SQL)
 
 
-_PARSED, _CLEAN = _sql()
+_PARSED, _CLEAN, _CELLS, _ALL_PARSED, _ACCEPTED = _sql()
 _OTHER = ", ".join(_DATA_COLUMNS)
 
 REPEATED_ROW_IDS_SQL = f"""
@@ -337,13 +338,12 @@ NON_DATA_LINES_SQL = f"""
 SELECT source_file, line_no, raw_row_id, CAST(sales AS DECIMAL(22,2)) AS stated_sales FROM ({_PARSED}) WHERE row_id IS NULL
 """
 
-_ALL_LINES_PARSED = _PARSED.replace("FROM order_extract WHERE source_file IN (SELECT file_name FROM accepted)", "FROM order_extract")
 
 FILE_RECONCILIATION_SQL = f"""
 WITH p AS (
   SELECT source_file, count(row_id) AS data_lines, sum(CASE WHEN row_id IS NOT NULL THEN sales END) AS line_sales,
          sum(CASE WHEN row_id IS NULL THEN sales END) AS footer_sales
-  FROM ({_ALL_LINES_PARSED}) GROUP BY source_file
+  FROM ({_ALL_PARSED}) GROUP BY source_file
 )
 SELECT f.file_name, coalesce(p.data_lines, 0) AS data_lines, f.declared_rows,
        coalesce(coalesce(p.data_lines, 0) = f.declared_rows, false) AS count_ok,
@@ -385,3 +385,88 @@ SELECT product_id, names, sub_categories, pn AS chosen_name, sc AS chosen_sub_ca
                AND s.sub_category IS NOT DISTINCT FROM g.sc AND s.product_name IS NOT DISTINCT FROM g.pn) AS found_together
 FROM g WHERE nc > 1 OR nsc > 1 OR npn > 1
 """
+
+# Per typed column, present values of data lines that do not parse.
+PARSE_FAILURE_COUNTS_SQL = f"""
+WITH t AS (
+  SELECT c.order_date AS t_order_date, c.ship_date AS t_ship_date, c.sales AS t_sales, c.quantity AS t_quantity,
+         c.discount AS t_discount, c.profit AS t_profit,
+         p.row_id, p.order_date, p.ship_date, p.sales, p.quantity, p.discount, p.profit
+  FROM ({_CELLS}) c JOIN ({_PARSED}) p USING (source_file, line_no)
+), f AS (
+  SELECT * FROM (
+    SELECT 'order_date' AS column_name, t_order_date AS text, order_date IS NULL AS bad, row_id FROM t UNION ALL
+    SELECT 'ship_date', t_ship_date, ship_date IS NULL, row_id FROM t UNION ALL
+    SELECT 'sales', t_sales, sales IS NULL, row_id FROM t UNION ALL
+    SELECT 'quantity', t_quantity, quantity IS NULL, row_id FROM t UNION ALL
+    SELECT 'discount', t_discount, discount IS NULL, row_id FROM t UNION ALL
+    SELECT 'profit', t_profit, profit IS NULL, row_id FROM t
+  ) WHERE row_id IS NOT NULL AND text IS NOT NULL AND bad
+)
+SELECT column_name, count(*) AS failures, count(DISTINCT text) AS distinct_values, min(text) AS example FROM f GROUP BY column_name
+"""
+
+# Lines set aside, with the first reason that applies.
+QUARANTINED_LINES_SQL = f"""
+WITH p AS ({_ALL_PARSED}),
+acc AS ({_ACCEPTED}),
+ranked AS (
+  SELECT p.*, p.source_file IN (SELECT file_name FROM acc) AS accepted,
+         CASE WHEN p.row_id IS NOT NULL AND p.source_file IN (SELECT file_name FROM acc)
+              THEN row_number() OVER (PARTITION BY p.row_id, p.source_file IN (SELECT file_name FROM acc) ORDER BY p.source_file, p.line_no) END AS rn
+  FROM p
+)
+SELECT source_file, line_no, raw_row_id,
+       CASE WHEN NOT accepted THEN 'rejected_file' WHEN row_id IS NULL THEN 'non_data' WHEN rn > 1 THEN 'duplicate'
+            WHEN order_id IS NULL THEN 'missing_order_id' WHEN order_date IS NULL THEN 'missing_order_date' END AS reason
+FROM ranked
+WHERE NOT accepted OR row_id IS NULL OR rn > 1 OR order_id IS NULL OR order_date IS NULL
+"""
+
+
+def _star_sql():
+    from ordermart.plans.star import CUSTOMER_KEYS_SQL, DIM_GEO_SQL, DIM_PRODUCT_SQL, DIM_SHIP_MODE_SQL
+
+    return CUSTOMER_KEYS_SQL, DIM_PRODUCT_SQL, DIM_GEO_SQL, DIM_SHIP_MODE_SQL
+
+
+_CK, _DP, _DG, _DS = _star_sql()
+
+# Natural values whose dimension key does not resolve, with their staging line counts.
+UNRESOLVED_NATURAL_KEYS_SQL = f"""
+WITH r AS (
+  SELECT s.*, c.customer_key, p.product_key, g.geo_key, m.ship_mode_key
+  FROM staged_lines s
+  LEFT JOIN ({_CK}) c ON s.customer_id = c.customer_id
+  LEFT JOIN ({_DP}) p ON s.product_id = p.product_id
+  LEFT JOIN ({_DG}) g ON s.country = g.country AND s.state = g.state AND s.city = g.city AND s.region = g.region
+       AND coalesce(s.postal_code, '') = coalesce(g.postal_code, '')
+  LEFT JOIN ({_DS}) m ON s.ship_mode = m.ship_mode
+)
+SELECT 'customer' AS dimension, customer_id AS natural_key, count(*) AS rows FROM r WHERE customer_key IS NULL GROUP BY 2
+UNION ALL SELECT 'product', product_id, count(*) FROM r WHERE product_key IS NULL GROUP BY 2
+UNION ALL SELECT 'geo', concat_ws('|', coalesce(country, ''), coalesce(state, ''), coalesce(city, ''), coalesce(postal_code, ''),
+       coalesce(region, '')), count(*) FROM r WHERE geo_key IS NULL GROUP BY 2
+UNION ALL SELECT 'ship_mode', ship_mode, count(*) FROM r WHERE ship_mode_key IS NULL GROUP BY 2
+"""
+
+
+def _keys_sql(where: str) -> str:
+    src = f"(SELECT * FROM staged_lines WHERE {where})"
+    return f"""
+SELECT 'customer' AS dimension, customer_id AS natural_key, row_number() OVER (ORDER BY customer_id) AS k
+FROM (SELECT DISTINCT customer_id FROM {src} WHERE customer_id IS NOT NULL)
+UNION ALL SELECT 'product', product_id, row_number() OVER (ORDER BY product_id)
+FROM (SELECT DISTINCT product_id FROM {src} WHERE product_id IS NOT NULL)
+UNION ALL SELECT 'ship_mode', ship_mode, row_number() OVER (ORDER BY ship_mode)
+FROM (SELECT DISTINCT ship_mode FROM {src} WHERE ship_mode IS NOT NULL)
+"""
+
+
+# Keys that change between a rebuild without the newest load and a rebuild on all lines.
+KEY_CHANGES_SQL = f"""
+SELECT n.dimension, n.natural_key, CAST(o.k AS BIGINT) AS old_key, CAST(n.k AS BIGINT) AS new_key
+FROM ({_keys_sql("true")}) n
+LEFT JOIN ({_keys_sql("loaded_at < (SELECT max(loaded_at) FROM staged_lines)")}) o USING (dimension, natural_key)
+WHERE o.k IS NULL OR o.k <> n.k
+"""

@@ -178,9 +178,8 @@ _TYPED = {"sales": _amount_sql("sales", 2, "DECIMAL(12,2)"), "profit": _amount_s
           "discount": _amount_sql("discount", 4, "DECIMAL(6,4)"), "quantity": _whole_sql("quantity", "INTEGER"),
           "row_id": _whole_sql("row_id", "BIGINT"), "order_date": _date_sql("order_date"), "ship_date": _date_sql("ship_date")}
 
-# Every line of an accepted file, cells cleaned and typed, repeats kept; row_id NULL on non-data lines.
-PARSED_EXTRACT_LINES_SQL = f"""
-WITH hdr AS (
+_HEADER_VERDICT_CTES = f"""
+hdr AS (
   SELECT file_name, lower(regexp_replace(regexp_replace(h, '[^A-Za-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g')) AS name
   FROM (SELECT file_name, unnest(header) AS h FROM extract_files)
 ), names AS (SELECT file_name, name, count(*) AS n FROM hdr GROUP BY ALL),
@@ -189,21 +188,45 @@ verdict AS (
          count(*) FILTER (WHERE name IN ({", ".join(f"'{c}'" for c in ORDER_LINE_COLUMNS)})) AS present,
          count(*) FILTER (WHERE n > 1 OR name = '') AS bad
   FROM names GROUP BY file_name
-), accepted AS (SELECT file_name FROM verdict WHERE present = {len(ORDER_LINE_COLUMNS)} AND bad = 0),
+), accepted AS (SELECT file_name FROM verdict WHERE present = {len(ORDER_LINE_COLUMNS)} AND bad = 0)"""
+
+# Names of files whose header carries every required column exactly once.
+ACCEPTED_FILES_SQL = f"WITH {_HEADER_VERDICT_CTES}\nSELECT file_name FROM accepted"
+
+
+def _cells_sql(accepted_only: bool) -> str:
+    """Lines (of accepted files only, or of all files) with cells stripped and blanked."""
+    where = "WHERE source_file IN (SELECT file_name FROM accepted)" if accepted_only else ""
+    return f"""
+WITH {_HEADER_VERDICT_CTES},
 stripped AS (
   SELECT source_file, line_no, row_id AS raw_row_id,
          {", ".join(f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g') AS {c}" for c in ORDER_LINE_COLUMNS)}
-  FROM order_extract WHERE source_file IN (SELECT file_name FROM accepted)
-), cells AS (
-  SELECT source_file, line_no, raw_row_id,
-         {", ".join(f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}" for c in ORDER_LINE_COLUMNS)}
-  FROM stripped
+  FROM order_extract {where}
 )
+SELECT source_file, line_no, raw_row_id,
+       {", ".join(f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}" for c in ORDER_LINE_COLUMNS)}
+FROM stripped
+"""
+
+
+def _parsed_sql(cells_sql: str) -> str:
+    return f"""
 SELECT source_file, line_no, raw_row_id,
        {", ".join(f"{_TYPED.get(c, c)} AS {c}" for c in ORDER_LINE_COLUMNS)}
-FROM cells
+FROM ({cells_sql})
 """
 
+
+# Lines of accepted files with cleaned text cells (before parsing).
+EXTRACT_CELLS_SQL = _cells_sql(accepted_only=True)
+
+# Every line of an accepted file, cells cleaned and typed, repeats kept; row_id NULL on non-data lines.
+PARSED_EXTRACT_LINES_SQL = _parsed_sql(EXTRACT_CELLS_SQL)
+
+# The same for the lines of every file, accepted or not.
+PARSED_ALL_EXTRACT_LINES_SQL = _parsed_sql(_cells_sql(accepted_only=False))
+
 # One row per row id: the first data line by (source_file, line_no).
 CLEAN_ORDERS_SQL = f"""
 SELECT {", ".join(CLEAN_COLUMNS)} FROM (

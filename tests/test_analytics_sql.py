@@ -26,6 +26,10 @@ CASES = [
     (diagnostics.postal_code_anomalies_job, diagnostics.POSTAL_SHAPES_SQL, False),
     (diagnostics.customer_conflicts_job, diagnostics.CUSTOMER_VARIANTS_SQL, False),
     (diagnostics.product_attribute_conflicts_job, diagnostics.PRODUCT_ATTRIBUTE_CONFLICTS_SQL, False),
+    (diagnostics.parse_failures_job, diagnostics.PARSE_FAILURE_COUNTS_SQL, False),
+    (diagnostics.quarantine_bad_lines_job, diagnostics.QUARANTINED_LINES_SQL, False),
+    (diagnostics.fact_key_lookup_job, diagnostics.UNRESOLVED_NATURAL_KEYS_SQL, False),
+    (diagnostics.surrogate_key_stability_job, diagnostics.KEY_CHANGES_SQL, False),
 ]
 
 
