@@ -60,3 +60,13 @@ def export_fact_jdbc_job(spark: SparkSession, tables_dir: str, url: str, table:
     fact = build_star(stg, run_ts or default_run_ts(stg)).fact_sales
     props = {k: v for k, v in {"user": user, "password": password}.items() if v is not None}
     return export_fact_jdbc(fact, url, table, props)
+
+
+def _by_month_sql() -> str:
+    from ordermart.plans.star import FACT_SALES_SQL
+
+    return f"SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, * FROM ({FACT_SALES_SQL})"
+
+
+# DuckDB reference SQL: the fact with its order month, as read back from the layout.
+FACT_BY_MONTH_SQL = _by_month_sql()

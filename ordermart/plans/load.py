@@ -69,3 +69,16 @@ def load_staging_job(spark: SparkSession, tables_dir: str, warehouse: str | None
     root = warehouse_root(spark, warehouse)
     load_staging(spark, clean_orders(lines, files), root, run_ts or newest_arrival(files))
     return read_warehouse_table(spark, root, STAGING_TABLE).select(*STAGING_COLUMNS)
+
+
+def _loaded_sql() -> str:
+    from ordermart.plans.extract import CLEAN_ORDERS_SQL
+
+    return f"""
+SELECT {", ".join(c for c in STAGING_COLUMNS if c != "loaded_at")}, (SELECT max(received_at) FROM extract_files) AS loaded_at
+FROM ({CLEAN_ORDERS_SQL})
+"""
+
+
+# DuckDB reference SQL: the staging table after a load with the default load time.
+LOADED_STAGING_SQL = _loaded_sql()
