@@ -41,8 +41,13 @@ def single_variant_members(lines: DataFrame, key: str, attributes: list[str], wh
 
 
 def greatest_members(lines: DataFrame, key: str, attributes: list[str]) -> DataFrame:
-    """One row per non-NULL key; each attribute is its greatest non-NULL value (binary order)."""
-    return lines.filter(F.col(key).isNotNull()).groupBy(key).agg(*[F.max(a).alias(a) for a in attributes])
+    """One row per non-NULL key; each attribute is its greatest non-NULL value (binary order).
+
+    Distinct (key, attributes) tuples are found first by a hash aggregation, so the
+    sort-based string maximum only sees each key's few variants.
+    """
+    variants = lines.filter(F.col(key).isNotNull()).select(key, *attributes).distinct()
+    return variants.groupBy(key).agg(*[F.max(a).alias(a) for a in attributes])
 
 
 def tuple_members(lines: DataFrame, cols: list[str]) -> DataFrame:

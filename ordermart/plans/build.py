@@ -43,10 +43,15 @@ def star_checks(star: Star) -> list[DataFrame]:
 
 
 def publish_star(spark: SparkSession, star: Star, root: str) -> Star:
-    """Materialise, validate, then replace the five tables under ``root``."""
+    """Materialise, validate, then replace the five tables under ``root``.
+
+    The dimensions are written to scratch storage. The fact is not written twice: its
+    rows were already stored by the checkpoint taken while numbering ``sales_key``,
+    and only a broadcast of partition offsets sits on top of them.
+    """
     scratch = new_scratch_dir(spark, root)
     try:
-        stored = Star(**{name: materialize(df, f"{scratch}/{name}") for name, df in star.tables().items()})
+        stored = Star(**{name: df if name == "fact_sales" else materialize(df, f"{scratch}/{name}") for name, df in star.tables().items()})
         raise_on_violations(star_checks(stored))
         for name, df in stored.tables().items():
             replace_table(df, root, name)

@@ -60,9 +60,9 @@ def test_dim_customer_matches_reference_sql_or_fails_on_conflicts(spark, tables_
 def test_fact_matches_reference_sql(spark, tables_dir, duck_for):
     con = duck_for(tables_dir)
     stg = star.staging_of(spark, tables_dir)
-    fact = star.build_star(stg, star.default_run_ts(stg)).fact_sales
     if _customer_conflicts(con):
         with pytest.raises(Exception, match="more than one variant"):
-            fact.collect()
+            star.build_star(stg, star.default_run_ts(stg)).fact_sales.collect()
     else:
+        fact = star.build_star(stg, star.default_run_ts(stg)).fact_sales
         assert_same_rows(fact, con.sql(star.FACT_SALES_SQL).fetchall())
