@@ -287,7 +287,9 @@ def quarantine_bad_lines_job(spark: SparkSession, tables_dir: str, output_dir: s
     """Set-aside lines with their reason; with ``output_dir`` they are also written there as a table."""
     out = quarantine_bad_lines(*extract_inputs(spark, tables_dir))
     if output_dir is not None:
-        out.write.mode("overwrite").parquet(output_dir)
+        from ordermart.sources.warehouse import overwrite_writer
+
+        overwrite_writer(out, output_dir).parquet(output_dir)
         return spark.read.parquet(output_dir)
     return out
 

@@ -20,7 +20,7 @@ from ordermart.plans.load import STAGING_TABLE, load_staging, newest_arrival
 from ordermart.plans import quality
 from ordermart.sources.csv import write_clean_csv
 from ordermart.sources.warehouse import (
-    materialize, new_scratch_dir, read_warehouse_table, remove_dir, table_dir, warehouse_root,
+    materialize, new_scratch_dir, read_warehouse_table, remove_dir, replace_table, table_dir, warehouse_root,
 )
 
 CLEAN_OUTPUT = "clean_orders_csv"
@@ -64,9 +64,9 @@ def refresh_warehouse(spark: SparkSession, lines: DataFrame, files: DataFrame, r
     stg = read_warehouse_table(spark, root, STAGING_TABLE)
     star = build_star_schema(spark, stg, root, ts)
     for name, report in KPI_REPORTS.items():
-        report(stg).write.mode("overwrite").parquet(table_dir(root, f"reports/{name}"))
+        replace_table(report(stg), root, f"reports/{name}")
     for name, check in QUALITY_REPORTS.items():
-        check(stg, star.fact_sales).write.mode("overwrite").parquet(table_dir(root, f"reports/{name}"))
+        replace_table(check(stg, star.fact_sales), root, f"reports/{name}")
     summary = {
         **counts,
         "staged_rows": staged,

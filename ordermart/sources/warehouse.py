@@ -51,19 +51,41 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite ``path`` unless it is absent or a table a Spark job wrote.
+
+    Overwriting deletes the folder's contents; a folder without Spark's ``_SUCCESS``
+    marker (a user's folder, or an unrelated one) is never replaced.
+    """
+    fs, hpath = _fs_path(spark, path)
+    if fs.exists(hpath) and not fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")):
+        raise FileExistsError(f"{path} exists and is not a table written by Spark; refusing to replace it")
+
+
+def overwrite_writer(df: DataFrame, path: str):
+    """``df.write`` in overwrite mode, after :func:`check_replaceable` on ``path``."""
+    check_replaceable(df.sparkSession, path)
+    return df.write.mode("overwrite")
+
+
 def replace_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> None:
     """Overwrite table ``name`` under ``root`` with ``df``: a full refresh, so reruns never accumulate."""
-    writer = df.write.mode("overwrite")
+    path = table_dir(root, name)
+    writer = overwrite_writer(df, path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(table_dir(root, name))
+    writer.parquet(path)
 
 
 def remove_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created in the current run (its scratch folder)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _fs_path(spark, path)
     fs.delete(hpath, True)
 
 

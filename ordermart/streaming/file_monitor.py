@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ordermart.sources.warehouse import overwrite_writer
+
 from ordermart.functions.parsing import parse_whole_number
 from ordermart.functions.text import clean_text
 from ordermart.plans.headers import validate_file_headers
@@ -26,7 +28,8 @@ def file_line_counts(stream: DataFrame) -> DataFrame:
 
 def _write_batch(output_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+        path = f"{output_dir}/batch_id={batch_id}"
+        overwrite_writer(batch, path).parquet(path)
 
     return write
 

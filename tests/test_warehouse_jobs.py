@@ -87,3 +87,35 @@ def test_refresh_summary(spark, sf, tmp_path):
     for name in ("kpi_monthly_trend", "kpi_region", "dq_row_counts", "dq_ship_before_order"):
         assert read_warehouse_table(spark, root, f"reports/{name}").count() >= 1
     assert any(n.endswith(".csv") for n in os.listdir(os.path.join(root, refresh.CLEAN_OUTPUT)))
+
+
+def test_writers_refuse_foreign_folders(spark, sf, tmp_path):
+    from ordermart.sources.csv import write_clean_csv
+
+    foreign = tmp_path / "mine"
+    foreign.mkdir()
+    (foreign / "notes.txt").write_text("made up for the test")
+    df = spark.range(3)
+    with pytest.raises(FileExistsError):
+        write_clean_csv(df, str(foreign))
+    assert (foreign / "notes.txt").read_text() == "made up for the test"
+    out = str(tmp_path / "out")
+    write_clean_csv(df, out)
+    write_clean_csv(df, out)
+    assert spark.read.csv(out, header=True).count() == 3
+
+
+def test_raw_csv_round_trip(spark, tmp_path):
+    from ordermart.sources.csv import read_raw_csv
+
+    # A made-up extract with a quoted comma, doubled quotes, a quoted line break and a BOM header.
+    text = '﻿Row ID,Product Name,Sales\n1,"Pad, 8"" ruled","1,200.50"\n2,"two\nlines",3\n'
+    path = tmp_path / "extract.csv"
+    path.write_text(text, encoding="utf-8")
+    df = read_raw_csv(spark, str(path))
+    assert df.columns == ["row_id", "product_name", "sales", "source_file"]
+    got = sorted((r["row_id"], r["product_name"], r["sales"], r["source_file"]) for r in df.collect())
+    assert got == [("1", 'Pad, 8" ruled', "1,200.50", "extract.csv"), ("2", "two\nlines", "3", "extract.csv")]
+    (tmp_path / "bad.csv").write_text("Order ID,order-id\n1,2\n", encoding="utf-8")
+    with pytest.raises(ValueError, match="collide"):
+        read_raw_csv(spark, str(tmp_path / "bad.csv"))
