@@ -34,29 +34,30 @@ QUALITY_REPORTS = {
 }
 
 
-def extract_counts(lines: DataFrame, files: DataFrame) -> dict[str, int]:
-    """Lines of accepted files, rejected files, non-data lines and repeated data lines."""
-    verdicts = validate_file_headers(files)
-    rejected = verdicts.filter(~F.col("accepted")).count()
+def extract_counts(lines: DataFrame, files: DataFrame, kept: int) -> dict[str, int]:
+    """Lines of accepted files, rejected files, non-data lines and repeated data lines.
+
+    Only the file name and row id columns are read, and no shuffle is needed: the
+    number of kept row ids comes from the stored clean output.
+    """
+    rejected = validate_file_headers(files).filter(~F.col("accepted")).count()
     cells = clean_cells(lines_of_accepted_files(lines, files))
-    row = cells.agg(
-        F.count(F.lit(1)).alias("raw"), F.count("row_id").alias("data"), F.count_distinct("row_id").alias("kept")
-    ).first()
+    row = cells.agg(F.count(F.lit(1)).alias("raw"), F.count("row_id").alias("data")).first()
     return {
         "raw_lines": row["raw"],
         "rejected_files": rejected,
         "non_data_lines": row["raw"] - row["data"],
-        "duplicate_lines": row["data"] - row["kept"],
+        "duplicate_lines": row["data"] - kept,
     }
 
 
 def refresh_warehouse(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str, run_ts=None) -> DataFrame:
     """Run every stage into ``root`` and return the one-row run summary."""
     ts = run_ts or newest_arrival(files)
-    counts = extract_counts(lines, files)
     scratch = new_scratch_dir(spark, root)
     try:
         clean = materialize(clean_orders(lines, files), f"{scratch}/clean")
+        counts = extract_counts(lines, files, clean.count())
         write_clean_csv(clean, table_dir(root, CLEAN_OUTPUT))
         staged = load_staging(spark, clean, root, ts)
     finally:

@@ -91,3 +91,33 @@ def remove_dir(spark: SparkSession, path: str) -> None:
 
 class ValidationError(RuntimeError):
     """New tables break a constraint; nothing was published."""
+
+
+def create_warehouse(spark: SparkSession, root: str) -> None:
+    """Create the six warehouse tables empty, with their types, where they do not exist yet.
+
+    Idempotent: existing tables are left as they are, so running it twice is harmless.
+    """
+    from pyspark.sql import types as T
+
+    from ordermart import schemas
+
+    def struct(cols: list[str], types: dict) -> T.StructType:
+        return T.StructType([T.StructField(c, types[c]) for c in cols])
+
+    stg_types = {f.name: f.dataType for f in schemas.STAGING_SCHEMA.fields}
+    key = T.LongType()
+    common = {**stg_types, "created_at": T.TimestampType(), "customer_key": key, "product_key": key, "geo_key": key,
+              "ship_mode_key": key, "sales_key": key}
+    tables = {
+        "stg_orders": schemas.STAGING_SCHEMA,
+        "dim_customer": struct(schemas.DIM_CUSTOMER_COLUMNS, common),
+        "dim_product": struct(schemas.DIM_PRODUCT_COLUMNS, common),
+        "dim_geo": struct(schemas.DIM_GEO_COLUMNS, common),
+        "dim_ship_mode": struct(schemas.DIM_SHIP_MODE_COLUMNS, common),
+        "fact_sales": struct(schemas.FACT_COLUMNS, common),
+    }
+    for name, schema in tables.items():
+        fs, hpath = _fs_path(spark, table_dir(root, name))
+        if not fs.exists(hpath):
+            spark.createDataFrame([], schema).write.parquet(table_dir(root, name))

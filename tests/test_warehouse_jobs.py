@@ -113,9 +113,46 @@ def test_raw_csv_round_trip(spark, tmp_path):
     path = tmp_path / "extract.csv"
     path.write_text(text, encoding="utf-8")
     df = read_raw_csv(spark, str(path))
-    assert df.columns == ["row_id", "product_name", "sales", "source_file"]
+    assert df.columns == ["row_id", "product_name", "sales", "source_file", "line_no"]
+    assert sorted(r["line_no"] for r in df.collect()) == [2, 3]
     got = sorted((r["row_id"], r["product_name"], r["sales"], r["source_file"]) for r in df.collect())
     assert got == [("1", 'Pad, 8" ruled', "1,200.50", "extract.csv"), ("2", "two\nlines", "3", "extract.csv")]
     (tmp_path / "bad.csv").write_text("Order ID,order-id\n1,2\n", encoding="utf-8")
     with pytest.raises(ValueError, match="collide"):
         read_raw_csv(spark, str(tmp_path / "bad.csv"))
+
+
+def test_create_warehouse_is_idempotent(spark, tmp_path):
+    from ordermart.sources.warehouse import create_warehouse
+
+    root = str(tmp_path / "wh")
+    create_warehouse(spark, root)
+    create_warehouse(spark, root)
+    fact = read_warehouse_table(spark, root, "fact_sales")
+    assert fact.count() == 0 and fact.columns[:2] == ["sales_key", "row_id"]
+    assert dict(fact.dtypes)["sales"] == "decimal(12,2)"
+
+
+def test_csv_extract_cleans_like_the_table_layout(spark, tmp_path):
+    from ordermart.plans.extract import CLEAN_COLUMNS, clean_cells, conform_to_staging_types
+    from ordermart.operators.dedupe import keep_first_per_key
+    from ordermart.schemas import ORDER_LINE_COLUMNS
+    from ordermart.sources.csv import read_raw_csv, require_columns
+
+    # A made-up extract: a repeated row id whose first line must win, and a footer line.
+    header = "Row ID,Order ID,Order Date,Ship Date,Ship Mode,Customer ID,Customer Name,Segment,Country,City,State,Postal Code,Region,Product ID,Category,Sub-Category,Product Name,Sales,Quantity,Discount,Profit"
+    body = [
+        "1,O-1,1/5/2020,1/8/2020,Air,C1,Ash,Retail,US,Oak,MA,01234,East,P1,Office,Paper,Pad,10,1,0,1",
+        "1,O-1,1/5/2020,1/8/2020,Air,C1,Ash,Retail,US,Oak,MA,01234,East,P1,Office,Paper,Pad,99,1,0,1",
+        "2,O-2,2020-02-01,,Air,C2,Kit,Trade,US,Elm,VT,,East,P2,Tech,Phones,Set,\"1,000.50\",2,0.1,-3",
+        "Total,,,,,,,,,,,,,,,,,1110.50,,,",
+    ]
+    path = tmp_path / "orders.csv"
+    path.write_text("\n".join([header] + body) + "\n", encoding="utf-8")
+    raw = require_columns(read_raw_csv(spark, str(path)), ORDER_LINE_COLUMNS)
+    data = clean_cells(raw).filter("row_id is not null").drop("raw_row_id")
+    clean = conform_to_staging_types(keep_first_per_key(data, ["row_id"], ["source_file", "line_no"]).select(*CLEAN_COLUMNS))
+    got = {r["row_id"]: (str(r["sales"]), r["ship_date"], r["postal_code"]) for r in clean.collect()}
+    assert got == {1: ("10.00", dt.date(2020, 1, 8), "01234"), 2: ("1000.50", None, None)}
+    with pytest.raises(ValueError, match="missing required columns"):
+        require_columns(raw.drop("profit"), ORDER_LINE_COLUMNS)
