@@ -20,7 +20,7 @@ from ordermart.plans.extract import (
     clean_cells, clean_orders, data_lines, extract_inputs, lines_of_accepted_files,
 )
 from ordermart.plans.headers import validate_file_headers
-from ordermart.plans.star import customer_keys, default_run_ts, dim_product, dim_ship_mode, resolve_keys, dim_geo, staging_of
+from ordermart.plans.star import customer_keys, default_run_ts, dim_product, dim_ship_mode, member_markers, resolve_keys, staging_of
 from ordermart.schemas import GEO_COLUMNS, ORDER_LINE_COLUMNS, MONEY_SUM_TYPE
 
 _DATA_COLUMNS = [c for c in ORDER_LINE_COLUMNS if c != "row_id"]
@@ -220,9 +220,9 @@ def geo_natural_key() -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in GEO_COLUMNS])
 
 
-def fact_key_lookup(stg: DataFrame, run_ts) -> DataFrame:
+def fact_key_lookup(stg: DataFrame) -> DataFrame:
     """Natural values whose dimension key did not resolve, with the number of staging lines."""
-    resolved = resolve_keys(stg, customer_keys(stg), dim_product(stg, run_ts), dim_geo(stg, run_ts), dim_ship_mode(stg, run_ts))
+    resolved = resolve_keys(stg, *member_markers(stg))
     parts = [
         ("customer", F.col("customer_id"), "customer_key"),
         ("product", F.col("product_id"), "product_key"),
@@ -302,9 +302,8 @@ def product_attribute_conflicts_job(spark: SparkSession, tables_dir: str) -> Dat
     return product_attribute_conflicts(staging_of(spark, tables_dir))
 
 
-def fact_key_lookup_job(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
-    stg = staging_of(spark, tables_dir)
-    return fact_key_lookup(stg, run_ts or default_run_ts(stg))
+def fact_key_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_key_lookup(staging_of(spark, tables_dir))
 
 
 def surrogate_key_stability_job(spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.constraints import not_null_violations
 from ordermart.plans.star import (
-    default_run_ts, dim_customer, dim_geo, dim_product, dim_ship_mode, fact_sales, staging_of, star_fact_lines,
+    default_run_ts, dim_customer, dim_geo, dim_product, dim_ship_mode, fact_sales, key_resolution_lines, staging_of,
 )
 from ordermart.schemas import GEO_COLUMNS
 
@@ -151,8 +151,10 @@ def foreign_key_violations(fact: DataFrame, dims: dict[str, DataFrame]) -> DataF
 
 
 def _stg_and_fact(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None) -> tuple[DataFrame, DataFrame]:
+    """Staging and the fact built from it, as far as the checks read it (key presence,
+    ids, dates and measures); the load time does not enter any check."""
     stg = staging_of(spark, tables_dir)
-    return stg, star_fact_lines(stg, run_ts or default_run_ts(stg))
+    return stg, key_resolution_lines(stg, run_ts or dt.datetime(1970, 1, 1))
 
 
 def dq_row_counts_job(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:

@@ -131,6 +131,28 @@ def star_fact_lines(stg: DataFrame, run_ts) -> DataFrame:
     return fact_lines(stg, customer_keys(stg), dim_product(stg, run_ts), dim_geo(stg, run_ts), dim_ship_mode(stg, run_ts), run_ts)
 
 
+def member_markers(stg: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The four dimensions' member sets, each with a key column of 1 instead of a number.
+
+    Joined like the dimensions, they give the fact's key pattern (set or NULL) without
+    numbering anything: no range shuffle, no checkpoint.
+    """
+    marker = F.lit(1).cast("bigint")
+    customers = stg.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct().withColumn("customer_key", marker)
+    products = stg.filter(F.col("product_id").isNotNull()).select("product_id").distinct().withColumn("product_key", marker)
+    geos = tuple_members(stg, GEO_COLUMNS).withColumn("geo_key", marker)
+    modes = stg.filter(F.col("ship_mode").isNotNull()).select("ship_mode").distinct().withColumn("ship_mode_key", marker)
+    return customers, products, geos, modes
+
+
+def key_resolution_lines(stg: DataFrame, run_ts) -> DataFrame:
+    """Fact-shaped rows for checks that only ask whether each dimension key resolves:
+    the fact's own lookups (same natural keys, same NULL rules) against
+    :func:`member_markers`, so a key column is 1 where the fact's key is set and NULL
+    where it is NULL."""
+    return fact_lines(stg, *member_markers(stg), run_ts)
+
+
 def staging_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     stg = read_staged_lines(spark, tables_dir)
     return stg.withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
