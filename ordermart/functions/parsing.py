@@ -25,8 +25,19 @@ DATE_FORMATS = [
 ]
 
 
+def strict_cast(c: Column, to: str, what: str = "value") -> Column:
+    """Cast ``c`` to ``to``; a non-NULL value that does not fit fails the job.
+
+    Written with ``try_cast`` and ``raise_error`` so the failure does not depend on the
+    session's ANSI setting: an overflow is never turned into NULL.
+    """
+    cast = c.try_cast(to)
+    failure = F.raise_error(F.concat(F.lit(f"{what} does not fit {to}: "), c.cast("string")))
+    return F.when(c.isNotNull() & cast.isNull(), failure.cast(to)).otherwise(cast)
+
+
 def _wide_number(c: Column, pattern: str) -> Column:
-    return F.when(c.rlike(pattern), c.cast(_WIDE))
+    return F.when(c.rlike(pattern), strict_cast(c, _WIDE, "number"))
 
 
 def is_whole_number(c: Column) -> Column:
@@ -42,7 +53,7 @@ def parse_whole_number(c: Column, to: str = "bigint") -> Column:
     too large for ``to`` raises instead of becoming NULL.
     """
     d = _wide_number(c, _NUMBER)
-    return F.when(d == F.floor(d), d.cast(to))
+    return F.when(d == F.floor(d), strict_cast(d, to, "whole number"))
 
 
 def parse_plain_decimal(c: Column, scale: int, to: str | None = None) -> Column:
@@ -53,7 +64,7 @@ def parse_plain_decimal(c: Column, scale: int, to: str | None = None) -> Column:
     default ``decimal(38, scale)``); an overflow of ``to`` raises.
     """
     d = _wide_number(F.translate(c, ",", ""), _PLAIN_DECIMAL)
-    return F.round(d, scale).cast(to or f"decimal(38,{scale})")
+    return strict_cast(F.round(d, scale), to or f"decimal(38,{scale})", "amount")
 
 
 def parse_date(c: Column, formats: list[tuple[str, str]] | None = None) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.parsing import parse_date, parse_plain_decimal, parse_whole_number
+from ordermart.functions.parsing import parse_date, parse_plain_decimal, parse_whole_number, strict_cast
 from ordermart.functions.text import blank_to_null, strip_unicode_space
 from ordermart.operators.dedupe import keep_first_per_key
 from ordermart.plans.headers import accepted_files
@@ -74,7 +74,7 @@ def conform_to_staging_types(df: DataFrame) -> DataFrame:
             col = F.col(c)
             if c in AMOUNT_SCALES:
                 col = F.round(col, AMOUNT_SCALES[c])
-            out.append(col.cast(types[c]).alias(c))
+            out.append(strict_cast(col, types[c].simpleString(), c).alias(c))
     return df.select(*out)
 
 

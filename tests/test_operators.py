@@ -64,10 +64,19 @@ def test_text_cleanup_and_parsing(spark):
     assert [r[0] for r in dates.select(parse_date(F.col("c"))).collect()] == [None, dt.date(2020, 1, 5), dt.date(2020, 1, 5), None, None]
 
 
-def test_overflow_fails_instead_of_nulling(spark):
-    df = spark.createDataFrame([(1, D("12345678901.00"))], "row_id long, sales decimal(38,2)")
-    with pytest.raises(Exception, match="(?i)overflow|out of range|cannot be represented|NUMERIC_VALUE_OUT_OF_RANGE"):
-        conform_to_staging_types(df).collect()
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_overflow_fails_instead_of_nulling(spark, ansi):
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        df = spark.createDataFrame([(1, D("12345678901.00"))], "row_id long, sales decimal(38,2)")
+        with pytest.raises(Exception, match="does not fit"):
+            conform_to_staging_types(df).collect()
+        big = spark.createDataFrame([("99999999999999999999999",), ("3000000000",)], "c string")
+        with pytest.raises(Exception, match="does not fit"):
+            big.select(parse_whole_number(F.col("c"), "int")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
 
 
 def test_header_names_and_verdicts(spark):
