@@ -9,6 +9,9 @@ de-duplication.
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ from ordermart.plans.headers import accepted_files
 from ordermart.schemas import ORDER_LINE_COLUMNS, STAGING_SCHEMA, TEXT_COLUMNS
 from ordermart.sources.tables import read_extract_files, read_extract_lines
 
+_log = logging.getLogger(__name__)
+
 # Amount columns and the decimal places they are rounded to.
 AMOUNT_SCALES = {"sales": 2, "profit": 2, "discount": 4}
 CLEAN_COLUMNS = ORDER_LINE_COLUMNS + ["source_file"]
@@ -119,8 +124,39 @@ def extract_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
     return read_extract_lines(spark, tables_dir), read_extract_files(spark, tables_dir)
 
 
+@dataclass
+class ExtractReport:
+    """What one cleaning run did: rejected files with their header problems, line counts,
+    and NULL counts of the key fields in the clean output."""
+
+    rejected_files: dict[str, dict[str, list[str]]]
+    counts: dict[str, int]
+    null_counts: dict[str, int]
+
+    def lines(self) -> list[str]:
+        out = [f"rejected {name}: missing {v['missing']}, repeated {v['repeated']}" for name, v in sorted(self.rejected_files.items())]
+        out.append(", ".join(f"{k}={v}" for k, v in self.counts.items()))
+        out.append("NULL counts: " + ", ".join(f"{k}={v}" for k, v in self.null_counts.items()))
+        return out
+
+
+def extract_report(lines: DataFrame, files: DataFrame, clean: DataFrame) -> ExtractReport:
+    """Small aggregates describing a cleaning run (one row per rejected file, one row of counts)."""
+    from ordermart.plans.headers import validate_file_headers
+
+    rejected = {
+        r["file_name"]: {"missing": list(r["missing"]), "repeated": list(r["repeated"])}
+        for r in validate_file_headers(files).filter(~F.col("accepted")).collect()
+    }
+    counts = cleaning_summary(lines, files).first().asDict()
+    nulls = null_profile(clean).first().asDict()
+    return ExtractReport(rejected, counts, nulls)
+
+
 def extract_clean_orders_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean the extract of ``tables_dir``; with ``output_dir``, also write it as headered CSV.
+    """Clean the extract of ``tables_dir``; with ``output_dir``, also write it as headered
+    CSV with ISO dates and log the run's report (rejected files named, line counts,
+    NULL counts of key fields).
 
     Files whose header lacks or repeats a required column are rejected; the rows
     returned are the clean lines.
@@ -131,6 +167,8 @@ def extract_clean_orders_job(spark: SparkSession, tables_dir: str, output_dir: s
         from ordermart.sources.csv import write_clean_csv
 
         write_clean_csv(clean, output_dir)
+        for text in extract_report(lines, files, spark.read.csv(output_dir, header=True, schema=clean.schema)).lines():
+            _log.info("%s", text)
     return clean
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.constraints import not_null_violations
 from ordermart.plans.star import (
-    default_run_ts, dim_customer, dim_geo, dim_product, dim_ship_mode, fact_sales, key_resolution_lines, staging_of,
+    customer_keys, default_run_ts, dim_geo, dim_product, dim_ship_mode, fact_sales, key_resolution_lines, staging_of,
 )
 from ordermart.schemas import GEO_COLUMNS
 
@@ -190,9 +190,12 @@ def unique_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def foreign_key_violations_job(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Orphan keys of the fact built from ``staged_lines``. Customer keys come from the
+    ids alone, so the listing also runs when a customer id has conflicting variants
+    (which stops the real build before any key is written)."""
     stg = staging_of(spark, tables_dir)
     ts = run_ts or default_run_ts(stg)
-    c, p, g, s = dim_customer(stg, ts), dim_product(stg, ts), dim_geo(stg, ts), dim_ship_mode(stg, ts)
+    c, p, g, s = customer_keys(stg), dim_product(stg, ts), dim_geo(stg, ts), dim_ship_mode(stg, ts)
     fact = fact_sales(stg, c, p, g, s, ts)
     return foreign_key_violations(fact, {"customer_key": c, "product_key": p, "geo_key": g, "ship_mode_key": s})
 

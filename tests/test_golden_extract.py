@@ -112,3 +112,13 @@ def test_empty_fact_gives_null_counts_except_ship_dates(golden):
     assert tuple(quality.dq_numeric_ranges(empty).first()) == (None, None, None)
     assert tuple(quality.dq_unresolved_keys(empty).first()) == (None, None, None, None)
     assert tuple(quality.dq_ship_before_order(empty).first()) == (0,)
+
+
+def test_extract_report_names_rejected_files(spark, golden):
+    lines, files, clean, _ = golden
+    # A second made-up file whose header names the order id twice.
+    bad = spark.createDataFrame([("twice.csv", RUN_TS, HEADER + ["order-id"], 0)], files.schema)
+    report = extract.extract_report(lines, files.unionByName(bad), clean)
+    assert report.rejected_files == {"twice.csv": {"missing": [], "repeated": ["order_id"]}}
+    assert report.counts["rows_kept"] == 7 and report.null_counts == {"order_id": 0, "order_date": 0, "customer_id": 1, "product_id": 1}
+    assert any(line.startswith("rejected twice.csv") for line in report.lines())
