@@ -288,7 +288,7 @@ top_products_by_quantity_job = _job(top_products_by_quantity)
 monthly_sales_forecast_job = _job(monthly_sales_forecast)
 
 
-# DuckDB reference SQL over ``staged_lines``.
+# Equivalent DuckDB SQL over ``staged_lines``.
 
 _SUMS = "count(*) AS line_items, CAST(sum(sales) AS DECIMAL(22,2)) AS total_sales, CAST(sum(profit) AS DECIMAL(22,2)) AS total_profit"
 _MONTH = "CAST(date_trunc('month', order_date) AS DATE)"

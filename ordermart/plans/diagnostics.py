@@ -314,7 +314,7 @@ def surrogate_key_stability_job(spark: SparkSession, tables_dir: str, cutoff: dt
     return surrogate_key_stability(stg, cutoff or ts, ts)
 
 
-# DuckDB reference SQL over ``order_extract``, ``extract_files`` and ``staged_lines``.
+# Equivalent DuckDB SQL over ``order_extract``, ``extract_files`` and ``staged_lines``.
 
 
 def _sql():

@@ -185,7 +185,7 @@ def conform_to_staging_types_job(spark: SparkSession, tables_dir: str) -> DataFr
     return clean_orders(*extract_inputs(spark, tables_dir)).select("row_id", "sales", "quantity", "discount", "profit")
 
 
-# DuckDB reference SQL over ``order_extract`` and ``extract_files``, stating the
+# Equivalent DuckDB SQL over ``order_extract`` and ``extract_files``, stating the
 # cleaning rules independently of the Spark plan.
 
 # Unicode White_Space characters, as a character class of RE2.

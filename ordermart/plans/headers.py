@@ -59,7 +59,7 @@ def validate_file_headers_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return validate_file_headers(read_extract_files(spark, tables_dir))
 
 
-# DuckDB reference SQL over the manifest table ``extract_files``.
+# Equivalent DuckDB SQL over the manifest table ``extract_files``.
 
 # Snake-case column name of each header field.
 NORMALIZED_HEADERS_SQL = """

@@ -68,5 +68,5 @@ def _by_month_sql() -> str:
     return f"SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, * FROM ({FACT_SALES_SQL})"
 
 
-# DuckDB reference SQL: the fact with its order month, as read back from the layout.
+# Equivalent DuckDB SQL: the fact with its order month, as read back from the layout.
 FACT_BY_MONTH_SQL = _by_month_sql()

@@ -80,5 +80,5 @@ FROM ({CLEAN_ORDERS_SQL})
 """
 
 
-# DuckDB reference SQL: the staging table after a load with the default load time.
+# Equivalent DuckDB SQL: the staging table after a load with the default load time.
 LOADED_STAGING_SQL = _loaded_sql()

@@ -208,7 +208,7 @@ def not_null_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return not_null_violations(clean, ["row_id", "order_id", "order_date"], ["row_id", "source_file"])
 
 
-# DuckDB reference SQL over ``staged_lines`` (the fact is built as in the star schema).
+# Equivalent DuckDB SQL over ``staged_lines`` (the fact is built as in the star schema).
 
 
 def _fact_sql() -> str:

@@ -178,7 +178,7 @@ def dim_ship_mode_job(spark: SparkSession, tables_dir: str, run_ts: dt.datetime
     return dim_ship_mode(stg, run_ts or default_run_ts(stg))
 
 
-# DuckDB reference SQL over ``staged_lines``. The build time is the newest load time.
+# Equivalent DuckDB SQL over ``staged_lines``. The build time is the newest load time.
 
 _RUN_TS = "(SELECT max(loaded_at) FROM staged_lines)"
 

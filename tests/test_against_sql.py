@@ -1,4 +1,4 @@
-"""Each query against its DuckDB reference SQL, on the sample tables and on the odd tables
+"""Each query against its Equivalent DuckDB SQL, on the sample tables and on the odd tables
 (nulls, repeated rows and keys)."""
 
 import pytest
@@ -7,7 +7,7 @@ from ordermart.plans import extract, headers, kpis, quality, star
 from tests.support import assert_same_rows
 
 CASES = [
-    # (query function, reference SQL, result order matters)
+    # (query function, equivalent DuckDB SQL, result order matters)
     (headers.normalize_headers_job, headers.NORMALIZED_HEADERS_SQL, False),
     (headers.validate_file_headers_job, headers.HEADER_VERDICTS_SQL, False),
     (extract.extract_clean_orders_job, extract.CLEAN_ORDERS_SQL, False),
@@ -38,7 +38,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, tables_dir, duck_for, job, sql, ordered):
+def test_query_matches_duckdb_sql(spark, tables_dir, duck_for, job, sql, ordered):
     con = duck_for(tables_dir)
     assert_same_rows(job(spark, tables_dir), con.sql(sql).fetchall(), ordered=ordered)
 
@@ -47,7 +47,7 @@ def _customer_conflicts(con):
     return con.sql(f"SELECT * FROM ({quality.UNIQUE_KEY_CONFLICTS_SQL}) WHERE dimension = 'customer'").fetchall()
 
 
-def test_dim_customer_matches_reference_sql_or_fails_on_conflicts(spark, tables_dir, duck_for):
+def test_dim_customer_matches_duckdb_sql_or_fails_on_conflicts(spark, tables_dir, duck_for):
     con = duck_for(tables_dir)
     conflicts = _customer_conflicts(con)
     if conflicts:
@@ -57,7 +57,7 @@ def test_dim_customer_matches_reference_sql_or_fails_on_conflicts(spark, tables_
         assert_same_rows(star.dim_customer_job(spark, tables_dir), con.sql(star.DIM_CUSTOMER_SQL).fetchall())
 
 
-def test_fact_matches_reference_sql(spark, tables_dir, duck_for):
+def test_fact_matches_duckdb_sql(spark, tables_dir, duck_for):
     con = duck_for(tables_dir)
     stg = star.staging_of(spark, tables_dir)
     if _customer_conflicts(con):

@@ -1,4 +1,4 @@
-"""Analytics and diagnostics against their DuckDB reference SQL."""
+"""Analytics and diagnostics against their Equivalent DuckDB SQL."""
 
 import pytest
 
@@ -34,5 +34,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference_sql(spark, tables_dir, duck_for, job, sql, ordered):
+def test_report_matches_duckdb_sql(spark, tables_dir, duck_for, job, sql, ordered):
     assert_same_rows(job(spark, tables_dir), duck_for(tables_dir).sql(sql).fetchall(), ordered=ordered)
