@@ -260,6 +260,23 @@ def monthly_sales_forecast(stg: DataFrame, horizon: int = 3) -> DataFrame:
     return fc.select("region", month.alias("month"), F.round(value, 2).cast(MONEY_SUM_TYPE).alias("forecast_sales"), F.col("n").alias("history_months"))
 
 
+def returns_by_month(stg: DataFrame) -> DataFrame:
+    """Returned lines (negative quantity or negative sales) per month and category.
+
+    ``returned_units`` and ``returned_sales`` are positive amounts taken back;
+    ``return_rate`` is returned lines over all lines of the group, exact to 4 places.
+    """
+    is_return = (F.col("quantity") < 0) | (F.col("sales") < 0)
+    out = stg.groupBy(_month(), "category").agg(
+        F.count(F.lit(1)).alias("line_items"),
+        F.count_if(is_return).cast("bigint").alias("return_lines"),
+        F.coalesce(F.sum(F.when(F.col("quantity") < 0, -F.col("quantity"))), F.lit(0)).cast("bigint").alias("returned_units"),
+        F.coalesce(F.sum(F.when(F.col("sales") < 0, -F.col("sales"))), F.lit(0)).cast(MONEY_SUM_TYPE).alias("returned_sales"),
+    )
+    rate = exact_ratio(F.col("return_lines"), F.col("line_items"), scale=4, input_places=0)
+    return out.select("month", "category", "line_items", "return_lines", "returned_units", "returned_sales", rate.alias("return_rate"))
+
+
 def _job(fn):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return fn(read_staged_lines(spark, tables_dir))
@@ -286,6 +303,7 @@ approx_distinct_customers_by_month_job = _job(approx_distinct_customers_by_month
 approx_sales_quantiles_by_category_job = _job(approx_sales_quantiles_by_category)
 top_products_by_quantity_job = _job(top_products_by_quantity)
 monthly_sales_forecast_job = _job(monthly_sales_forecast)
+returns_by_month_job = _job(returns_by_month)
 
 
 # Equivalent DuckDB SQL over ``staged_lines``.
@@ -390,3 +408,12 @@ SELECT customer_id, recency_days, frequency, monetary,
        CAST(ntile(5) OVER (ORDER BY monetary, customer_id) AS INTEGER) AS m_score
 FROM p
 """
+
+RETURNS_BY_MONTH_SQL = f"""
+SELECT {_MONTH} AS month, category, count(*) AS line_items,
+       count(*) FILTER (WHERE quantity < 0 OR sales < 0) AS return_lines,
+       CAST(coalesce(sum(CASE WHEN quantity < 0 THEN -quantity END), 0) AS BIGINT) AS returned_units,
+       CAST(coalesce(sum(CASE WHEN sales < 0 THEN -sales END), 0) AS DECIMAL(22,2)) AS returned_sales,
+       {_exact_sql('count(*) FILTER (WHERE quantity < 0 OR sales < 0)', 'count(*)', 0)} AS return_rate
+FROM staged_lines GROUP BY ALL
+"""

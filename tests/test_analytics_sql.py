@@ -19,6 +19,7 @@ CASES = [
     (analytics.discount_bucket_by_category_job, analytics.DISCOUNT_BUCKETS_BY_CATEGORY_SQL, False),
     (analytics.cohort_retention_job, analytics.COHORT_RETENTION_SQL, False),
     (analytics.rfm_segments_job, analytics.RFM_SCORES_SQL, False),
+    (analytics.returns_by_month_job, analytics.RETURNS_BY_MONTH_SQL, False),
     (diagnostics.duplicate_row_ids_job, diagnostics.REPEATED_ROW_IDS_SQL, False),
     (diagnostics.non_data_lines_job, diagnostics.NON_DATA_LINES_SQL, False),
     (diagnostics.file_reconciliation_job, diagnostics.FILE_RECONCILIATION_SQL, False),
