@@ -10,6 +10,7 @@ from ordermart.functions.text import (
 from ordermart.functions.parsing import (
     is_whole_number, parse_date, parse_plain_decimal, parse_whole_number,
 )
+from ordermart.functions.dates import utc_date
 from ordermart.functions.money import (
     discount_bucket, discount_bucket_rank, exact_ratio, money_sum, DISCOUNT_BUCKETS,
 )
@@ -17,5 +18,5 @@ from ordermart.functions.money import (
 __all__ = [
     "MISSING_TOKENS", "blank_to_null", "clean_text", "header_name", "strip_unicode_space",
     "is_whole_number", "parse_date", "parse_plain_decimal", "parse_whole_number",
-    "discount_bucket", "discount_bucket_rank", "exact_ratio", "money_sum", "DISCOUNT_BUCKETS",
+    "discount_bucket", "discount_bucket_rank", "exact_ratio", "money_sum", "DISCOUNT_BUCKETS", "utc_date",
 ]

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.functions.dates import utc_date
 from ordermart.functions.parsing import parse_date, parse_plain_decimal, parse_whole_number
 from ordermart.functions.text import MISSING_TOKENS, strip_unicode_space
 from ordermart.plans.extract import (
@@ -91,7 +92,7 @@ def file_reconciliation(lines: DataFrame, files: DataFrame) -> DataFrame:
 def late_arrivals(lines: DataFrame, files: DataFrame, days: int = 60) -> DataFrame:
     """Per file, data lines whose file arrived more than ``days`` days after their order date."""
     data = data_lines(lines, files).filter(F.col("order_date").isNotNull()).select("source_file", "order_date")
-    arrived = files.select(F.col("file_name").alias("source_file"), F.to_date("received_at").alias("_received"))
+    arrived = files.select(F.col("file_name").alias("source_file"), utc_date(files, "received_at").alias("_received"))
     joined = data.join(arrived, "source_file", "left")
     late = F.datediff(F.col("_received"), F.col("order_date")) > days
     return joined.groupBy(F.col("source_file").alias("file_name")).agg(

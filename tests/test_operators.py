@@ -102,3 +102,16 @@ def test_constraint_violations(spark):
     assert [tuple(r) for r in unique_violations(df, ["id"]).collect()] == [(1, 2)]
     dim = spark.createDataFrame([(1,)], "id long")
     assert sorted(r["g"] for r in foreign_key_violations(df, dim, "id").collect()) == ["z"]
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    from ordermart.functions.dates import utc_date
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 23, 30),)], "ts timestamp")
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert df.select(utc_date(df, "ts")).first()[0] == dt.date(2024, 1, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
