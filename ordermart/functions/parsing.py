@@ -29,15 +29,32 @@ def strict_cast(c: Column, to: str, what: str = "value") -> Column:
     """Cast ``c`` to ``to``; a non-NULL value that does not fit fails the job.
 
     Written with ``try_cast`` and ``raise_error`` so the failure does not depend on the
-    session's ANSI setting: an overflow is never turned into NULL.
+    session's ANSI setting: an overflow is never turned into NULL. The cast is
+    evaluated once; the error branch only runs when it came out NULL.
     """
-    cast = c.try_cast(to)
     failure = F.raise_error(F.concat(F.lit(f"{what} does not fit {to}: "), c.cast("string")))
-    return F.when(c.isNotNull() & cast.isNull(), failure.cast(to)).otherwise(cast)
+    return F.coalesce(c.try_cast(to), F.when(c.isNotNull(), failure.cast(to)))
 
 
-def _wide_number(c: Column, pattern: str) -> Column:
-    return F.when(c.rlike(pattern), strict_cast(c, _WIDE, "number"))
+def wide_number(c: Column) -> Column:
+    """Exact decimal(38,18) of text that is a number (7, 7.0, .5, 1e3), else NULL."""
+    return F.when(c.rlike(_NUMBER), strict_cast(c, _WIDE, "number"))
+
+
+def wide_plain_decimal(c: Column) -> Column:
+    """Exact decimal(38,18) of a plain signed decimal after removing thousands commas, else NULL."""
+    text = F.translate(c, ",", "")
+    return F.when(text.rlike(_PLAIN_DECIMAL), strict_cast(text, _WIDE, "amount"))
+
+
+def whole_from_wide(d: Column, to: str = "bigint") -> Column:
+    """``d`` cast to ``to`` when its value is whole, else NULL; too large for ``to`` fails."""
+    return F.when(d == F.floor(d), strict_cast(d, to, "whole number"))
+
+
+def amount_from_wide(d: Column, scale: int, to: str | None = None) -> Column:
+    """``d`` rounded half away from zero to ``scale`` places, cast to ``to``; overflow fails."""
+    return strict_cast(F.round(d, scale), to or f"decimal(38,{scale})", "amount")
 
 
 def is_whole_number(c: Column) -> Column:
@@ -52,8 +69,7 @@ def parse_whole_number(c: Column, to: str = "bigint") -> Column:
     ``7``, ``7.0`` and ``1e3`` parse; ``7.5`` and ``1,000`` do not. A whole value
     too large for ``to`` raises instead of becoming NULL.
     """
-    d = _wide_number(c, _NUMBER)
-    return F.when(d == F.floor(d), strict_cast(d, to, "whole number"))
+    return whole_from_wide(wide_number(c), to)
 
 
 def parse_plain_decimal(c: Column, scale: int, to: str | None = None) -> Column:
@@ -63,8 +79,7 @@ def parse_plain_decimal(c: Column, scale: int, to: str | None = None) -> Column:
     rounded once, from the exact text, to ``scale`` places and cast to ``to`` (by
     default ``decimal(38, scale)``); an overflow of ``to`` raises.
     """
-    d = _wide_number(F.translate(c, ",", ""), _PLAIN_DECIMAL)
-    return strict_cast(F.round(d, scale), to or f"decimal(38,{scale})", "amount")
+    return amount_from_wide(wide_plain_decimal(c), scale, to)
 
 
 def parse_date(c: Column, formats: list[tuple[str, str]] | None = None) -> Column:

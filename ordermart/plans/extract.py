@@ -15,7 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.parsing import parse_date, parse_plain_decimal, parse_whole_number, strict_cast
+from ordermart.functions.parsing import (
+    amount_from_wide, parse_date, strict_cast, whole_from_wide, wide_number, wide_plain_decimal,
+)
 from ordermart.functions.text import blank_to_null, strip_unicode_space
 from ordermart.operators.dedupe import keep_first_per_key
 from ordermart.plans.headers import accepted_files
@@ -50,20 +52,23 @@ def clean_cells(lines: DataFrame) -> DataFrame:
     texts = stripped.select(
         "source_file", "line_no", "raw_row_id", *[blank_to_null(F.col(c)).alias(c) for c in ORDER_LINE_COLUMNS]
     )
-    t = {c: F.col(c) for c in ORDER_LINE_COLUMNS}
+    # Numbers are parsed once to exact wide decimals in their own projection; the whole
+    # number test, rounding and narrowing then read the stored wide value.
+    wide = {"row_id": wide_number, "quantity": wide_number, **{c: wide_plain_decimal for c in AMOUNT_SCALES}}
+    widened = texts.select("*", *[fn(F.col(c)).alias(f"_w_{c}") for c, fn in wide.items()])
     cols = [
         F.col("source_file"),
         F.col("line_no"),
         F.col("raw_row_id"),
-        parse_whole_number(t["row_id"], "bigint").alias("row_id"),
-        t["order_id"].alias("order_id"),
-        parse_date(t["order_date"]).alias("order_date"),
-        parse_date(t["ship_date"]).alias("ship_date"),
+        whole_from_wide(F.col("_w_row_id"), "bigint").alias("row_id"),
+        F.col("order_id"),
+        parse_date(F.col("order_date")).alias("order_date"),
+        parse_date(F.col("ship_date")).alias("ship_date"),
     ]
-    cols += [t[c].alias(c) for c in TEXT_COLUMNS if c != "order_id"]
-    cols += [parse_plain_decimal(t[c], s).alias(c) for c, s in AMOUNT_SCALES.items()]
-    cols.append(parse_whole_number(t["quantity"], "int").alias("quantity"))
-    return texts.select(*cols)
+    cols += [F.col(c) for c in TEXT_COLUMNS if c != "order_id"]
+    cols += [amount_from_wide(F.col(f"_w_{c}"), s).alias(c) for c, s in AMOUNT_SCALES.items()]
+    cols.append(whole_from_wide(F.col("_w_quantity"), "int").alias("quantity"))
+    return widened.select(*cols)
 
 
 def conform_to_staging_types(df: DataFrame) -> DataFrame:
