@@ -9,6 +9,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart.plans import extract, kpis, quality, star
 from ordermart.plans.load import staging_rows
@@ -122,3 +123,29 @@ def test_extract_report_names_rejected_files(spark, golden):
     assert report.rejected_files == {"twice.csv": {"missing": [], "repeated": ["order_id"]}}
     assert report.counts["rows_kept"] == 7 and report.null_counts == {"order_id": 0, "order_date": 0, "customer_id": 1, "product_id": 1}
     assert any(line.startswith("rejected twice.csv") for line in report.lines())
+
+
+def test_foreign_key_violations_find_injected_orphans(golden):
+    _, _, _, stg = golden
+    s = star.build_star(stg, RUN_TS)
+    dims = {"customer_key": s.dim_customer, "product_key": s.dim_product, "geo_key": s.dim_geo, "ship_mode_key": s.dim_ship_mode}
+    assert quality.foreign_key_violations(s.fact_sales, dims).count() == 0
+    # Remove product P1 from its dimension: both P1 lines (rows 1 and 7) become orphans.
+    dims["product_key"] = s.dim_product.filter("product_id <> 'P1'")
+    p1 = s.dim_product.filter("product_id = 'P1'").first()["product_key"]
+    got = sorted(tuple(r) for r in quality.foreign_key_violations(s.fact_sales, dims).collect())
+    assert got == [(1, "product_key", p1), (7, "product_key", p1)]
+
+
+def test_blank_and_null_postal_codes_break_the_build(spark, golden, tmp_path):
+    from ordermart.plans import build
+    from ordermart.sources.warehouse import ValidationError
+
+    _, _, _, stg = golden
+    # Row 8 repeats row 1's place with an empty postal code instead of '01234'; row 3 has NULL.
+    extra = stg.filter("row_id = 3").withColumn("row_id", F.lit(8).cast("bigint")).withColumn("postal_code", F.lit(""))
+    both = stg.unionByName(extra)
+    conflicts = [tuple(r) for r in quality.unique_violations(both).filter("dimension = 'geo'").collect()]
+    assert conflicts == [("geo", "US|VT|Elmby||East", 2)]
+    with pytest.raises(ValidationError, match="UNIQUE row_id"):
+        build.build_star_schema(spark, both, str(tmp_path / "wh"), RUN_TS)
