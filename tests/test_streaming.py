@@ -66,6 +66,10 @@ def test_ingest_keeps_first_line_in_file_order_across_restarts(spark, setup):
     want = clean_orders(all_lines, manifest)
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
     assert {r["row_id"]: r["source_file"] for r in got.collect()} == {1: "a.csv", 2: "a.csv", 3: "b.csv"}
+    root = str(tmp / "wh")
+    assert ingest.publish_ingested_staging(spark, out, root) == 3
+    published = spark.read.parquet(f"{root}/stg_orders")
+    assert sorted(map(tuple, published.collect())) == sorted(map(tuple, ingest.ingested_staging(spark, out).select(*published.columns).collect()))
 
 
 def test_file_monitor_counts_each_file_once(spark, setup):
