@@ -51,11 +51,17 @@ def newest_arrival(files: DataFrame) -> dt.datetime:
     return files.agg(F.max(F.col("received_at").cast("timestamp"))).first()[0]
 
 
-def load_staging(spark: SparkSession, clean: DataFrame, root: str, run_ts) -> int:
-    """Validate and publish ``clean`` as the staging table under ``root``; return the row count."""
+def load_staging(spark: SparkSession, clean: DataFrame, root: str, run_ts, clean_is_stored: bool = False) -> int:
+    """Validate and publish ``clean`` as the staging table under ``root``; return the row count.
+
+    With ``clean_is_stored`` (``clean`` reads files written by this run), the staging
+    rows are a plain projection of stored rows and are validated and published
+    without storing another copy first.
+    """
     scratch = new_scratch_dir(spark, root)
     try:
-        stg = materialize(staging_rows(clean, run_ts), f"{scratch}/{STAGING_TABLE}")
+        rows = staging_rows(clean, run_ts)
+        stg = rows if clean_is_stored else materialize(rows, f"{scratch}/{STAGING_TABLE}")
         raise_on_violations(staging_checks(stg))
         replace_table(stg, root, STAGING_TABLE)
     finally:

@@ -59,7 +59,7 @@ def refresh_warehouse(spark: SparkSession, lines: DataFrame, files: DataFrame, r
         clean = materialize(clean_orders(lines, files), f"{scratch}/clean")
         counts = extract_counts(lines, files, clean.count())
         write_clean_csv(clean, table_dir(root, CLEAN_OUTPUT))
-        staged = load_staging(spark, clean, root, ts)
+        staged = load_staging(spark, clean, root, ts, clean_is_stored=True)
     finally:
         remove_dir(spark, scratch)
     stg = read_warehouse_table(spark, root, STAGING_TABLE)
