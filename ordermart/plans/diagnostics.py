@@ -285,14 +285,14 @@ def postal_code_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def quarantine_bad_lines_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Set-aside lines with their reason; with ``output_dir`` they are also written there as a table."""
-    out = quarantine_bad_lines(*extract_inputs(spark, tables_dir))
-    if output_dir is not None:
-        from ordermart.sources.warehouse import overwrite_writer
+    """Write the set-aside lines with their reason to their own table (by default
+    ``quarantined_lines`` under the warehouse folder) and return that table."""
+    from ordermart.sources.warehouse import overwrite_writer, table_dir, warehouse_root
 
-        overwrite_writer(out, output_dir).parquet(output_dir)
-        return spark.read.parquet(output_dir)
-    return out
+    out = quarantine_bad_lines(*extract_inputs(spark, tables_dir))
+    path = output_dir or table_dir(warehouse_root(spark), "quarantined_lines")
+    overwrite_writer(out, path).parquet(path)
+    return spark.read.parquet(path)
 
 
 def customer_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

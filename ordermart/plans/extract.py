@@ -158,23 +158,30 @@ def extract_report(lines: DataFrame, files: DataFrame, clean: DataFrame) -> Extr
     return ExtractReport(rejected, counts, nulls)
 
 
-def extract_clean_orders_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean the extract of ``tables_dir``; with ``output_dir``, also write it as headered
-    CSV with ISO dates and log the run's report (rejected files named, line counts,
-    NULL counts of key fields).
+CLEAN_OUTPUT_TABLE = "clean_orders_csv"
 
-    Files whose header lacks or repeats a required column are rejected; the rows
-    returned are the clean lines.
+
+def extract_clean_orders_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, write: bool = True) -> DataFrame:
+    """Clean the extract of ``tables_dir``, write it as headered CSV with ISO dates, log the
+    run's report (rejected files named, line counts, NULL counts of key fields), and
+    return the clean lines read back from the CSV with their types.
+
+    ``output_dir`` defaults to ``clean_orders_csv`` under the warehouse folder; with
+    ``write=False`` nothing is written and the lazy clean lines are returned.
     """
+    from ordermart.sources.csv import write_clean_csv
+    from ordermart.sources.warehouse import table_dir, warehouse_root
+
     lines, files = extract_inputs(spark, tables_dir)
     clean = clean_orders(lines, files)
-    if output_dir is not None:
-        from ordermart.sources.csv import write_clean_csv
-
-        write_clean_csv(clean, output_dir)
-        for text in extract_report(lines, files, spark.read.csv(output_dir, header=True, schema=clean.schema)).lines():
-            _log.info("%s", text)
-    return clean
+    if not write:
+        return clean
+    path = output_dir or table_dir(warehouse_root(spark), CLEAN_OUTPUT_TABLE)
+    write_clean_csv(clean, path)
+    stored = spark.read.csv(path, header=True, schema=clean.schema, escape='"', dateFormat="yyyy-MM-dd", multiLine=True)
+    for text in extract_report(lines, files, stored).lines():
+        _log.info("%s", text)
+    return stored
 
 
 def cleaning_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
