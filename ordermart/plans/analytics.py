@@ -277,6 +277,16 @@ def returns_by_month(stg: DataFrame) -> DataFrame:
     return out.select("month", "category", "line_items", "return_lines", "returned_units", "returned_sales", rate.alias("return_rate"))
 
 
+def discount_margin_trend(stg: DataFrame) -> DataFrame:
+    """Monthly lines, sales, profit and exact margin per discount bucket, to see whether
+    discounting erodes margin over time."""
+    out = stg.groupBy(_month(), discount_bucket_rank(F.col("discount")).alias("_b")).agg(*_totals())
+    return out.select(
+        "month", discount_bucket(F.col("_b")).alias("discount_bucket"), "line_items", "total_sales", "total_profit",
+        exact_ratio(F.col("total_profit"), F.col("total_sales")).alias("profit_margin"),
+    )
+
+
 def _job(fn):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return fn(read_staged_lines(spark, tables_dir))
@@ -304,6 +314,7 @@ approx_sales_quantiles_by_category_job = _job(approx_sales_quantiles_by_category
 top_products_by_quantity_job = _job(top_products_by_quantity)
 monthly_sales_forecast_job = _job(monthly_sales_forecast)
 returns_by_month_job = _job(returns_by_month)
+discount_margin_trend_job = _job(discount_margin_trend)
 
 
 # Equivalent DuckDB SQL over ``staged_lines``.
@@ -417,3 +428,11 @@ SELECT {_MONTH} AS month, category, count(*) AS line_items,
        {_exact_sql('count(*) FILTER (WHERE quantity < 0 OR sales < 0)', 'count(*)', 0)} AS return_rate
 FROM staged_lines GROUP BY ALL
 """
+
+DISCOUNT_MARGIN_TREND_SQL = f"""
+SELECT {_MONTH} AS month,
+       CASE WHEN discount = 0 THEN '0%' WHEN discount <= 0.10 THEN '0–10%' WHEN discount <= 0.20 THEN '10–20%'
+            WHEN discount <= 0.30 THEN '20–30%' ELSE '30%+' END AS discount_bucket,
+       {_SUMS}, {_exact_sql('sum(profit)', 'sum(sales)')} AS profit_margin
+FROM staged_lines GROUP BY ALL
+"""
