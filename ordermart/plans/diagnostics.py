@@ -102,6 +102,23 @@ def late_arrivals(lines: DataFrame, files: DataFrame, days: int = 60) -> DataFra
     )
 
 
+def late_line_impact(lines: DataFrame, files: DataFrame, days: int = 60) -> DataFrame:
+    """Per order month and region, the cleaned lines, sales and profit that arrived late
+    (their file was received more than ``days`` days after the order date), next to all
+    lines of the group, to size restatements of already reported months."""
+    clean = clean_orders(lines, files).filter(F.col("order_date").isNotNull())
+    arrived = files.select(F.col("file_name").alias("source_file"), utc_date(files, "received_at").alias("_received"))
+    late = F.datediff(F.col("_received"), F.col("order_date")) > days
+    joined = clean.join(arrived, "source_file", "left")
+    out = joined.groupBy(F.trunc("order_date", "month").alias("month"), "region").agg(
+        F.count(F.lit(1)).alias("line_items"),
+        F.count_if(late).cast("bigint").alias("late_lines"),
+        F.sum(F.when(late, F.col("sales"))).cast(MONEY_SUM_TYPE).alias("late_sales"),
+        F.sum(F.when(late, F.col("profit"))).cast(MONEY_SUM_TYPE).alias("late_profit"),
+    )
+    return out
+
+
 def _parsers() -> dict[str, callable]:
     return {
         "order_date": parse_date,
@@ -295,6 +312,10 @@ def quarantine_bad_lines_job(spark: SparkSession, tables_dir: str, output_dir: s
     return spark.read.parquet(path)
 
 
+def late_line_impact_job(spark: SparkSession, tables_dir: str, days: int = 60) -> DataFrame:
+    return late_line_impact(*extract_inputs(spark, tables_dir), days=days)
+
+
 def customer_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_conflicts(clean_orders(*extract_inputs(spark, tables_dir)))
 
@@ -472,3 +493,12 @@ FROM ({_keys_sql("true")}) n
 LEFT JOIN ({_keys_sql("loaded_at < (SELECT max(loaded_at) FROM staged_lines)")}) o USING (dimension, natural_key)
 WHERE o.k IS NULL OR o.k <> n.k
 """
+
+LATE_LINE_IMPACT_SQL = f"""
+SELECT CAST(date_trunc('month', c.order_date) AS DATE) AS month, c.region, count(*) AS line_items,
+       count(*) FILTER (WHERE CAST(f.received_at AS DATE) - c.order_date > 60) AS late_lines,
+       CAST(sum(CASE WHEN CAST(f.received_at AS DATE) - c.order_date > 60 THEN c.sales END) AS DECIMAL(22,2)) AS late_sales,
+       CAST(sum(CASE WHEN CAST(f.received_at AS DATE) - c.order_date > 60 THEN c.profit END) AS DECIMAL(22,2)) AS late_profit
+FROM ({_CLEAN}) c LEFT JOIN extract_files f ON f.file_name = c.source_file
+WHERE c.order_date IS NOT NULL GROUP BY ALL
+"""

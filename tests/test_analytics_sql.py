@@ -25,6 +25,7 @@ CASES = [
     (diagnostics.non_data_lines_job, diagnostics.NON_DATA_LINES_SQL, False),
     (diagnostics.file_reconciliation_job, diagnostics.FILE_RECONCILIATION_SQL, False),
     (diagnostics.late_arrivals_job, diagnostics.LATE_LINES_SQL, False),
+    (diagnostics.late_line_impact_job, diagnostics.LATE_LINE_IMPACT_SQL, False),
     (diagnostics.postal_code_anomalies_job, diagnostics.POSTAL_SHAPES_SQL, False),
     (diagnostics.customer_conflicts_job, diagnostics.CUSTOMER_VARIANTS_SQL, False),
     (diagnostics.product_attribute_conflicts_job, diagnostics.PRODUCT_ATTRIBUTE_CONFLICTS_SQL, False),
