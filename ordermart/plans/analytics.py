@@ -287,6 +287,22 @@ def discount_margin_trend(stg: DataFrame) -> DataFrame:
     )
 
 
+def customer_churn_by_segment(stg: DataFrame, months: int = 6) -> DataFrame:
+    """Per segment: customers, those with no order in the last ``months`` months of the
+    data (last order before the newest order date minus ``months`` months), and the
+    churn rate, exact to 4 places. A customer counts under its greatest segment."""
+    newest = stg.agg(F.max("order_date")).first()[0]
+    cutoff = F.add_months(F.lit(newest), -months)
+    per_customer = stg.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max("segment").alias("segment"), F.max("order_date").alias("last_order")
+    )
+    out = per_customer.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("last_order") < cutoff).cast("bigint").alias("churned")
+    )
+    rate = exact_ratio(F.col("churned"), F.col("customers"), scale=4, input_places=0)
+    return out.select("segment", "customers", "churned", rate.alias("churn_rate"))
+
+
 def _job(fn):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return fn(read_staged_lines(spark, tables_dir))
@@ -315,6 +331,7 @@ top_products_by_quantity_job = _job(top_products_by_quantity)
 monthly_sales_forecast_job = _job(monthly_sales_forecast)
 returns_by_month_job = _job(returns_by_month)
 discount_margin_trend_job = _job(discount_margin_trend)
+customer_churn_by_segment_job = _job(customer_churn_by_segment)
 
 
 # Equivalent DuckDB SQL over ``staged_lines``.
@@ -436,3 +453,12 @@ SELECT {_MONTH} AS month,
        {_SUMS}, {_exact_sql('sum(profit)', 'sum(sales)')} AS profit_margin
 FROM staged_lines GROUP BY ALL
 """
+
+CUSTOMER_CHURN_SQL = f"""
+WITH c AS (SELECT customer_id, max(segment) AS segment, max(order_date) AS last_order
+           FROM staged_lines WHERE customer_id IS NOT NULL GROUP BY customer_id),
+g AS (SELECT segment, count(*) AS customers,
+             count(*) FILTER (WHERE last_order < (SELECT max(order_date) FROM staged_lines) - INTERVAL 6 MONTH) AS churned
+      FROM c GROUP BY segment)
+SELECT segment, customers, churned, {_exact_sql('churned', 'customers', 0)} AS churn_rate FROM g
+"""
