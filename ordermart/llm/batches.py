@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from ordermart.operators.keys import ensure_checkpoint_dir
 from ordermart.sources.warehouse import new_scratch_dir, warehouse_root
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -28,6 +29,12 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: i
                 yield batch.slice(begin, end - begin)
 
 
+def trimmed(cache: dict, limit: int) -> dict:
+    """``cache`` itself, or only its older half once it holds over ``limit`` entries. Frequent
+    words enter a cache early, so they stay."""
+    return cache if len(cache) <= limit else dict(islice(cache.items(), limit // 2))
+
+
 def utf8_texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     """The column's texts as UTF-8 bytes; null reads as empty."""
     kind = pa.large_binary() if pa.types.is_large_string(batch.column(column).type) else pa.binary()

@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ordermart.llm.batches import chunks, documents
+from ordermart.llm.batches import chunks, documents, trimmed
 
 LEAF_CHARS = 4096
 MARGIN_CHARS = 32  # longer than any special token or contraction that a cut can split
-CACHED_STRETCHES = 400_000
+CACHED_STRETCHES = 200_000
 RESULT = "doc_id long, n_tokens long, tokens binary, decoded string"
 
 
@@ -94,9 +94,7 @@ class TreeEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").replace("\r", " ").replace("\t", " ").split(" ") for text in texts]
-        if len(self.known) > CACHED_STRETCHES:
-            self.known.clear()
-        known = self.known
+        known = self.known = trimmed(self.known, CACHED_STRETCHES)
         new = [stretch for stretch in set().union(*split) if stretch not in known]
         short = [stretch for stretch in new if len(stretch) <= self.leaf_chars]
         for stretch, encoding in zip(short, self.tokenizer.encode_batch_fast(short, add_special_tokens=False), strict=True):

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm.batches import chunks, documents, hash_share
+from ordermart.llm.batches import chunks, documents, hash_share, trimmed
 
 #: Kinds of fixed patterns in the order in which spans with equal starts are listed.
 KINDS = ("assign", "access", "hex", "tagged")
@@ -36,7 +36,7 @@ SLOTS = 4 * SHAPES
 CLASSES = {code: "0" if chr(code).isdigit() else "A" if chr(code).isupper() else "a" for code in range(128) if chr(code).isalnum()}
 OUTSIDE, BEGIN, INSIDE = range(3)
 MAX_TRAINING_DOCS = 4000
-CACHED_TOKENS = 300_000
+CACHED_TOKENS = 150_000
 RESULT = "doc_id long, spans array<struct<kind:string,start:int,end:int>>"
 Span = tuple[int, int, int]  # start, kind, end
 
@@ -183,8 +183,7 @@ class Tagger:
         return number
 
     def spans(self, text: str) -> list[Span]:
-        if len(self.known) > CACHED_TOKENS:
-            self.known.clear()
+        self.known = trimmed(self.known, CACHED_TOKENS)
         found = []
         file = self.model.weights[file_slot(text)]
         tokens = TOKEN.findall(text)

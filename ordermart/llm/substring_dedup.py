@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ordermart.llm.batches import chunks, documents, utf8_texts
 
 BUCKET_BYTES = 6 << 20  # text per bucket
+REQUEST_BYTES = 8 << 20  # text whose repeats a task settles by itself
 GROUP_WORDS = 3  # words per hashed group; single words would make frequent words hot buckets
 POSITION_BITS = 24
 REQUEST = "bucket int, texts binary, n_bytes long, ids binary, marks binary, starts binary"
@@ -99,7 +100,7 @@ def _unpacked(data: bytes, dtype: str, count: int) -> np.ndarray:
 
 def _requests(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Pack super-k-mers by bucket. Bucket -1 carries repeats that are already settled."""
-    for batch in chunks(batches):
+    for batch in chunks(batches, max_bytes=REQUEST_BYTES):
         batch = batch.take(pa.compute.sort_indices(batch.column("doc_id")))
         ids, marks = batch.column("doc_id").to_numpy(), batch.column("mark").to_numpy()
         passages = Passages(utf8_texts(batch), window)

@@ -20,14 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ordermart.llm.batches import chunks, documents, hash_share
+from ordermart.llm.batches import chunks, documents, hash_share, trimmed
 
 WORD = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"[^.!?\n]+")
 FEATURES = 1 << 20
 PREFIXES = (4, 5, 6)
 MAX_TRAINING_ROWS = 8000
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 #: Mentions of groups of people; the first word of each line is the neutral one.
 IDENTITY_TERMS = (
     ("people", "women", "men", "muslims", "christians", "jews", "immigrants", "refugees", "gays", "lesbians", "blacks", "whites", "asians"),
@@ -140,8 +140,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
         known: dict[str, float] = {}
         for batch in chunks(batches, text_col):
             texts = [distinct_words(text or "") for text in batch.column(text_col).to_pylist()]
-            if len(known) > CACHED_WORDS:
-                known.clear()
+            known = trimmed(known, CACHED_WORDS)
             for word in set().union(*texts) - known.keys():
                 known[word] = float(weights[word_features(word)].sum())
             sums = np.array([sum(map(known.__getitem__, words)) for words in texts])
