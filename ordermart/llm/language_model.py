@@ -32,7 +32,7 @@ FEATURES = 1 << 13
 CLASSES = 64
 OWN_CLASS = 40  # this many of the most frequent tokens are classes of their own
 MAX_VOCABULARY = 50_000
-BLOCK_TOKENS = 8192
+BLOCK_TOKENS = 16384
 WEIGHT_BLOCKS = 16
 ROUNDS = 2
 
@@ -106,10 +106,10 @@ def _follow_gradient(weights: np.ndarray, squares: np.ndarray, seen: np.ndarray,
     error = class_probabilities(weights, bias, features)
     error[np.arange(len(classes)), classes] -= 1
     for row in features:
-        order = np.argsort(row, kind="stable")
+        order = np.argsort(row.astype(np.uint16), kind="stable")  # a radix sort for 16 bits
         ordered = row[order]
         starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-        slope = np.add.reduceat(error[order], starts, axis=0)
+        slope = np.add.reduceat(error.take(order, axis=0), starts, axis=0)
         touched = ordered[starts]
         squares[touched] += np.einsum("ij,ij->i", slope, slope)
         weights[touched] -= 0.7 * slope / np.sqrt(squares[touched])[:, None]
@@ -131,8 +131,17 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def build_vocabulary(counts: DataFrame, size: int = MAX_VOCABULARY) -> Vocabulary:
+    """The most frequent words, at most ``size``, with words of similar counts in or out together."""
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("distinct")).first()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(size).collect()
+    # Counts in a fixed number of steps say how frequent a word must be for at most ``size`` to qualify.
+    step = F.floor(8 * F.log2("n")).alias("step")
+    least, room = 0, size
+    for row in sorted(counts.groupBy(step).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            least = row["step"] + 1
+            break
+    frequent = sorted(counts.where(step >= least).collect(), key=lambda row: (-row["n"], row["word"]))
     number = {bytes(row["word"]): at for at, row in enumerate(frequent)}
     return Vocabulary(number, np.array([row["n"] for row in frequent], np.int64), total["n"], total["distinct"])
 

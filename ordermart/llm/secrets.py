@@ -69,12 +69,13 @@ def _pattern_slots(pattern: str, variety: int) -> tuple[int, ...]:
 def shape_slots(token: str) -> tuple[int, ...]:
     """Hashed features of a token's own shape: character classes, changes between them, length
     and, for long tokens, how many different characters there are."""
-    return _pattern_slots(token.translate(CLASSES), min(len(set(token)) // 3, 8) if len(token) >= 12 else 0)
+    return _pattern_slots(token.translate(CLASSES), min(len(set(token)) // 4, 4) if len(token) >= 12 else 0)
 
 
 def word_slots(token: str) -> tuple[int, int, int]:
-    """Slots of a token as the word itself, as the word before and as the word after."""
-    code = crc32(token.lower().encode())
+    """Slots of a token as the word itself, as the word before and as the word after. Long
+    tokens count as one word: what a secret spells must not be learned."""
+    code = crc32(token.lower().encode() if len(token) < 16 else b"")
     return SHAPES + code % SHAPES, 2 * SHAPES + (code >> 8) % SHAPES, 3 * SHAPES + (code >> 16) % SHAPES
 
 
@@ -294,10 +295,14 @@ def _listed(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
 
 
+def _count(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+
 def secret_spans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the number of secrets of each fixed kind and all spans found."""
     docs = documents(spark, tables_dir)
     found = find_secrets(docs, fit_tagger(docs))
-    counts = [F.size(F.filter("spans", lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS[:3]]
+    counts = [_count(kind).alias(f"n_{kind}") for kind in KINDS[:3]]
     base = F.filter("spans", lambda span: span["kind"] != "tagged")
     return found.select("doc_id", *counts, F.sha2(_listed(base).cast("binary"), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
