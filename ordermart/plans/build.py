@@ -1,6 +1,6 @@
 """Rebuild and publish the star schema from a staging table.
 
-The five new tables are materialised in scratch storage, every primary, unique,
+The five tables are written as new versions, every primary, unique,
 not-null and foreign key is checked there in one job, and only then are the
 published tables replaced. A customer id with two (name, segment) variants stops
 the build while the customer dimension is materialised, before any table changes.
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.plans.star import Star, build_star, default_run_ts, staging_of
 from ordermart.plans.validation import foreign_key_check, not_null_check, raise_on_violations, unique_check
 from ordermart.schemas import FACT_COLUMNS, FACT_FOREIGN_KEYS, FACT_REQUIRED, GEO_COLUMNS
-from ordermart.sources.warehouse import materialize, new_scratch_dir, read_warehouse_table, remove_dir, replace_table, warehouse_root
+from ordermart.sources.warehouse import discard_versions, publish_versions, read_version, warehouse_root, write_version
 
 _DIM_KEYS = {
     "dim_customer": ("customer_key", ["customer_id"]),
@@ -42,22 +42,28 @@ def star_checks(star: Star) -> list[DataFrame]:
     return checks
 
 
-def publish_star(spark: SparkSession, star: Star, root: str) -> Star:
-    """Materialise, validate, then replace the five tables under ``root``.
+def write_star(spark: SparkSession, star: Star, root: str) -> tuple[dict[str, str], Star]:
+    """Write and validate new versions of the five tables, without publishing them.
 
-    The dimensions are written to scratch storage. The fact is not written twice: its
-    rows were already stored by the checkpoint taken while numbering ``sales_key``,
-    and only a broadcast of partition offsets sits on top of them.
+    The checks read the stored Parquet tables, each only the columns it needs.
     """
-    scratch = new_scratch_dir(spark, root)
+    versions: dict[str, str] = {}
     try:
-        stored = Star(**{name: df if name == "fact_sales" else materialize(df, f"{scratch}/{name}") for name, df in star.tables().items()})
+        for name, df in star.tables().items():
+            versions[name] = write_version(df, root, name)
+        stored = Star(**{name: read_version(spark, root, version) for name, version in versions.items()})
         raise_on_violations(star_checks(stored))
-        for name, df in stored.tables().items():
-            replace_table(df, root, name)
-    finally:
-        remove_dir(spark, scratch)
-    return Star(**{name: read_warehouse_table(spark, root, name) for name in star.tables()})
+    except BaseException:
+        discard_versions(spark, root, versions)
+        raise
+    return versions, stored
+
+
+def publish_star(spark: SparkSession, star: Star, root: str) -> Star:
+    """Write, validate, then publish the five tables under ``root`` together."""
+    versions, stored = write_star(spark, star, root)
+    publish_versions(spark, root, versions)
+    return stored
 
 
 def build_star_schema(spark: SparkSession, stg: DataFrame, root: str, run_ts) -> Star:

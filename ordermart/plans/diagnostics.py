@@ -180,7 +180,10 @@ def quarantine_bad_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
         .groupBy("row_id")
         .agg(F.min(F.struct("source_file", "line_no")).alias("_first"))
     )
-    marked = cells.join(firsts, "row_id", "left")
+    # Only data lines need the join; the others would all meet on the missing row id.
+    data = accepted & F.col("row_id").isNotNull()
+    others = cells.filter(~data).withColumn("_first", F.lit(None).cast("struct<source_file:string,line_no:bigint>"))
+    marked = cells.filter(data).join(firsts, "row_id").unionByName(others)
     is_first = (F.col("_first.source_file") == F.col("source_file")) & (F.col("_first.line_no") == F.col("line_no"))
     reason = (
         F.when(~accepted, F.lit("rejected_file"))
@@ -304,11 +307,11 @@ def postal_code_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def quarantine_bad_lines_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the set-aside lines with their reason to their own table (by default
     ``quarantined_lines`` under the warehouse folder) and return that table."""
-    from ordermart.sources.warehouse import overwrite_writer, table_dir, warehouse_root
+    from ordermart.sources.warehouse import replace_folder, table_dir, warehouse_root
 
     out = quarantine_bad_lines(*extract_inputs(spark, tables_dir))
     path = output_dir or table_dir(warehouse_root(spark), "quarantined_lines")
-    overwrite_writer(out, path).parquet(path)
+    replace_folder(spark, path, out.write.parquet)
     return spark.read.parquet(path)
 
 

@@ -95,8 +95,12 @@ def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def clean_orders(lines: DataFrame, files: DataFrame) -> DataFrame:
     """One typed row per row id: the first line by (source_file, line_no) wins."""
-    kept = keep_first_per_key(data_lines(lines, files).drop("raw_row_id"), ["row_id"], ["source_file", "line_no"])
-    return conform_to_staging_types(kept.select(*CLEAN_COLUMNS))
+    # Only the row id is parsed before repeats go; the shuffle by row id then also spreads
+    # the cleaning of the other columns.
+    text = lines_of_accepted_files(lines, files).withColumn("_id", blank_to_null(strip_unicode_space(F.col("row_id"))))
+    keyed = text.withColumn("_id", whole_from_wide(wide_number(F.col("_id")), "bigint")).filter(F.col("_id").isNotNull())
+    kept = keep_first_per_key(keyed, ["_id"], ["source_file", "line_no"])
+    return conform_to_staging_types(clean_cells(kept).select(*CLEAN_COLUMNS))
 
 
 def cleaning_summary(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -169,14 +173,27 @@ def extract_clean_orders_job(spark: SparkSession, tables_dir: str, output_dir: s
     ``output_dir`` defaults to ``clean_orders_csv`` under the warehouse folder; with
     ``write=False`` nothing is written and the lazy clean lines are returned.
     """
-    from ordermart.sources.csv import write_clean_csv
     from ordermart.sources.warehouse import table_dir, warehouse_root
 
     lines, files = extract_inputs(spark, tables_dir)
-    clean = clean_orders(lines, files)
     if not write:
-        return clean
-    path = output_dir or table_dir(warehouse_root(spark), CLEAN_OUTPUT_TABLE)
+        return clean_orders(lines, files)
+    return write_clean_orders(spark, lines, files, output_dir or table_dir(warehouse_root(spark), CLEAN_OUTPUT_TABLE))
+
+
+def clean_csv_folder(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+    """Clean a folder of raw CSV files, each with its own header and column order, into one
+    headered CSV output, and return the clean lines read back from it."""
+    from ordermart.sources.csv import read_raw_csv
+
+    return write_clean_orders(spark, *read_raw_csv(spark, folder, ORDER_LINE_COLUMNS), output_dir)
+
+
+def write_clean_orders(spark: SparkSession, lines: DataFrame, files: DataFrame, path: str) -> DataFrame:
+    """Clean ``lines``, write them as CSV to ``path``, log the run's report and read them back."""
+    from ordermart.sources.csv import write_clean_csv
+
+    clean = clean_orders(lines, files)
     write_clean_csv(clean, path)
     stored = spark.read.csv(path, header=True, schema=clean.schema, escape='"', dateFormat="yyyy-MM-dd", multiLine=True)
     for text in extract_report(lines, files, stored).lines():

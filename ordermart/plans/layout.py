@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ordermart.plans.star import build_star, default_run_ts, staging_of
 from ordermart.schemas import FACT_COLUMNS
 from ordermart.sources.jdbc import read_jdbc, write_jdbc
-from ordermart.sources.warehouse import overwrite_writer, table_dir, warehouse_root
+from ordermart.sources.warehouse import replace_folder, table_dir, warehouse_root
 
 FACT_SORT = ["order_date", "order_id", "customer_key", "product_key", "geo_key"]
 FACT_BY_MONTH_TABLE = "fact_sales_by_month"
@@ -32,10 +32,10 @@ def write_clustered(df: DataFrame, path: str, month_of: str = "order_date", sort
     keys = ["order_month"] + (FACT_SORT if sort_by is None else sort_by)
     monthly = df.withColumn("order_month", F.trunc(month_of, "month"))
     laid_out = monthly.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    writer = overwrite_writer(laid_out, path).partitionBy("order_month")
+    writer = laid_out.write.partitionBy("order_month")
     for col in bloom if bloom is not None else ["order_id", "customer_key"]:
         writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
-    writer.parquet(path)
+    replace_folder(df.sparkSession, path, writer.parquet)
 
 
 def write_fact_by_month_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None, run_ts: dt.datetime | None = None) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Staging rows are the cleaned lines bound to the staging columns by name, stamped
 with the run time and the file each line was read from. The new rows are written
-to scratch storage, validated (required columns present, row id unique), and only
-then replace the staging table, so a failed load keeps the previous table.
+as a new version, validated (required columns present, row id unique), and only
+then become the staging table, so a failed load keeps the previous table.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from ordermart.plans.extract import clean_orders, extract_inputs
 from ordermart.plans.validation import not_null_check, raise_on_violations, unique_check
 from ordermart.schemas import STAGING_COLUMNS, STAGING_SCHEMA
 from ordermart.sources.warehouse import (
-    materialize, new_scratch_dir, read_warehouse_table, remove_dir, replace_table, warehouse_root,
+    discard_versions, publish_versions, read_version, read_warehouse_table, warehouse_root, write_version,
 )
 
 STAGING_TABLE = "stg_orders"
@@ -51,21 +51,20 @@ def newest_arrival(files: DataFrame) -> dt.datetime:
     return files.agg(F.max(F.col("received_at").cast("timestamp"))).first()[0]
 
 
-def load_staging(spark: SparkSession, clean: DataFrame, root: str, run_ts, clean_is_stored: bool = False) -> int:
-    """Validate and publish ``clean`` as the staging table under ``root``; return the row count.
-
-    With ``clean_is_stored`` (``clean`` reads files written by this run), the staging
-    rows are a plain projection of stored rows and are validated and published
-    without storing another copy first.
-    """
-    scratch = new_scratch_dir(spark, root)
+def write_staging(spark: SparkSession, clean: DataFrame, root: str, run_ts) -> dict[str, str]:
+    """Write and validate a new version of the staging table, without publishing it."""
+    versions = {STAGING_TABLE: write_version(staging_rows(clean, run_ts), root, STAGING_TABLE)}
     try:
-        rows = staging_rows(clean, run_ts)
-        stg = rows if clean_is_stored else materialize(rows, f"{scratch}/{STAGING_TABLE}")
-        raise_on_violations(staging_checks(stg))
-        replace_table(stg, root, STAGING_TABLE)
-    finally:
-        remove_dir(spark, scratch)
+        raise_on_violations(staging_checks(read_version(spark, root, versions[STAGING_TABLE])))
+    except BaseException:
+        discard_versions(spark, root, versions)
+        raise
+    return versions
+
+
+def load_staging(spark: SparkSession, clean: DataFrame, root: str, run_ts) -> int:
+    """Validate and publish ``clean`` as the staging table under ``root``; return the row count."""
+    publish_versions(spark, root, write_staging(spark, clean, root, run_ts))
     return read_warehouse_table(spark, root, STAGING_TABLE).count()
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.constraints import not_null_violations
 from ordermart.plans.star import (
-    customer_keys, default_run_ts, dim_geo, dim_product, dim_ship_mode, fact_sales, key_resolution_lines, staging_of,
+    customer_keys, default_run_ts, dim_geo, dim_product, dim_ship_mode, fact_lines, key_resolution_lines, staging_of,
 )
 from ordermart.schemas import GEO_COLUMNS
 
@@ -130,10 +130,10 @@ def unique_violations(stg: DataFrame) -> DataFrame:
         .select(F.lit("customer").alias("dimension"), F.col("customer_id").alias("natural_key"), F.col("variants").cast("bigint"))
     )
     places = stg.select(*GEO_COLUMNS).distinct().dropna(subset=["country", "state", "city", "region"])
-    key = F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in GEO_COLUMNS])
+    same = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in GEO_COLUMNS]
     geos = (
-        places.groupBy(key.alias("natural_key")).agg(F.count(F.lit(1)).alias("variants")).filter("variants > 1")
-        .select(F.lit("geo").alias("dimension"), "natural_key", F.col("variants").cast("bigint"))
+        places.groupBy(*same).agg(F.count(F.lit(1)).alias("variants")).filter("variants > 1")
+        .select(F.lit("geo").alias("dimension"), F.concat_ws("|", *GEO_COLUMNS).alias("natural_key"), F.col("variants").cast("bigint"))
     )
     return customers.unionByName(geos)
 
@@ -196,7 +196,7 @@ def foreign_key_violations_job(spark: SparkSession, tables_dir: str, run_ts: dt.
     stg = staging_of(spark, tables_dir)
     ts = run_ts or default_run_ts(stg)
     c, p, g, s = customer_keys(stg), dim_product(stg, ts), dim_geo(stg, ts), dim_ship_mode(stg, ts)
-    fact = fact_sales(stg, c, p, g, s, ts)
+    fact = fact_lines(stg, c, p, g, s, ts)
     return foreign_key_violations(fact, {"customer_key": c, "product_key": p, "geo_key": g, "ship_mode_key": s})
 
 

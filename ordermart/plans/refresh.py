@@ -1,8 +1,7 @@
 """The whole chain: raw extract, clean output, staging, star schema, reports, checks.
 
-Stages run in order and each publishes only after its own validation passed, so a
-failure stops the run with an error, keeps every table of that stage and the later
-ones as they were, and leaves the stages before it as this run published them.
+All tables and reports are written as new versions and validated; only when every stage
+has succeeded are they published, together. A failure leaves every table as it was.
 """
 
 from __future__ import annotations
@@ -12,25 +11,27 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.plans.build import build_star_schema
+from ordermart.plans.build import write_star
 from ordermart.plans.extract import clean_cells, clean_orders, extract_inputs, lines_of_accepted_files
 from ordermart.plans.headers import validate_file_headers
 from ordermart.plans.kpis import KPI_REPORTS
-from ordermart.plans.load import STAGING_TABLE, load_staging, newest_arrival
+from ordermart.plans.load import STAGING_TABLE, newest_arrival, write_staging
+from ordermart.plans.star import build_star
 from ordermart.plans import quality
 from ordermart.sources.csv import write_clean_csv
 from ordermart.sources.warehouse import (
-    materialize, new_scratch_dir, read_warehouse_table, remove_dir, replace_table, table_dir, warehouse_root,
+    discard_versions, materialize, new_scratch_dir, publish_versions, read_version, remove_dir, table_dir, warehouse_root, write_version,
 )
 
 CLEAN_OUTPUT = "clean_orders_csv"
+#: Columns of the quality scorecard that make up each report.
 QUALITY_REPORTS = {
-    "dq_row_counts": lambda stg, fact: quality.dq_row_counts(stg, fact),
-    "dq_duplicate_ids": lambda stg, fact: quality.dq_duplicate_ids(stg, fact),
-    "dq_required_nulls": lambda stg, fact: quality.dq_required_nulls(fact),
-    "dq_unresolved_keys": lambda stg, fact: quality.dq_unresolved_keys(fact),
-    "dq_numeric_ranges": lambda stg, fact: quality.dq_numeric_ranges(fact),
-    "dq_ship_before_order": lambda stg, fact: quality.dq_ship_before_order(fact),
+    "dq_row_counts": ["stg_rows", "fact_rows"],
+    "dq_duplicate_ids": ["stg_duplicate_row_id_count", "fact_duplicate_row_id_count"],
+    "dq_required_nulls": ["null_order_id", "null_order_date"],
+    "dq_unresolved_keys": ["null_customer_key", "null_product_key", "null_geo_key", "null_ship_mode_key"],
+    "dq_numeric_ranges": ["negative_sales_rows", "negative_quantity_rows", "invalid_discount_rows"],
+    "dq_ship_before_order": ["ship_before_order_rows"],
 }
 
 
@@ -55,22 +56,29 @@ def refresh_warehouse(spark: SparkSession, lines: DataFrame, files: DataFrame, r
     """Run every stage into ``root`` and return the one-row run summary."""
     ts = run_ts or newest_arrival(files)
     scratch = new_scratch_dir(spark, root)
+    versions: dict[str, str] = {}
     try:
         clean = materialize(clean_orders(lines, files), f"{scratch}/clean")
         counts = extract_counts(lines, files, clean.count())
+        versions |= write_staging(spark, clean, root, ts)
+        stg = read_version(spark, root, versions[STAGING_TABLE])
+        tables, star = write_star(spark, build_star(stg, ts), root)
+        versions |= tables
+        scorecard = materialize(quality.quality_scorecard(stg, star.fact_sales), f"{scratch}/scorecard")
+        reports = {name: report(stg) for name, report in KPI_REPORTS.items()}
+        reports |= {name: scorecard.select(*columns) for name, columns in QUALITY_REPORTS.items()}
+        for name, report in reports.items():
+            versions[f"reports/{name}"] = write_version(report, root, f"reports/{name}")
         write_clean_csv(clean, table_dir(root, CLEAN_OUTPUT))
-        staged = load_staging(spark, clean, root, ts, clean_is_stored=True)
+        publish_versions(spark, root, versions)
+    except BaseException:
+        discard_versions(spark, root, versions)
+        raise
     finally:
         remove_dir(spark, scratch)
-    stg = read_warehouse_table(spark, root, STAGING_TABLE)
-    star = build_star_schema(spark, stg, root, ts)
-    for name, report in KPI_REPORTS.items():
-        replace_table(report(stg), root, f"reports/{name}")
-    for name, check in QUALITY_REPORTS.items():
-        replace_table(check(stg, star.fact_sales), root, f"reports/{name}")
     summary = {
         **counts,
-        "staged_rows": staged,
+        "staged_rows": stg.count(),
         "fact_rows": star.fact_sales.count(),
         "customers": star.dim_customer.count(),
         "products": star.dim_product.count(),

@@ -1,15 +1,16 @@
-"""Warehouse layout: one Parquet folder per table under a root folder.
+"""Warehouse layout: versioned Parquet tables under a root folder.
 
-Tables are replaced as a full refresh. Parquet folders have no multi-table
-transactions, so a build first materialises every new table in scratch storage,
-validates them there, and only then overwrites the published tables: a failed
-validation leaves every published table untouched. A crash during the final
-overwrites needs a rerun, which is idempotent.
+Every write of a table goes to a new folder. A small pointer file names the current
+version of each table and is replaced in one step, so a set of tables is published
+together or not at all, and a failed write leaves the current versions readable.
+Versions that the pointer no longer names stay until :func:`unused_versions` are deleted.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +27,12 @@ def table_dir(root: str, name: str) -> str:
 
 
 def read_warehouse_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_dir(root, name))
+    """The current version of table ``name``."""
+    return read_version(spark, root, current_versions(spark, root)[name])
+
+
+def read_version(spark: SparkSession, root: str, version: str) -> DataFrame:
+    return spark.read.parquet(table_dir(root, version))
 
 
 def scratch_root(spark: SparkSession, root: str) -> str:
@@ -68,19 +74,87 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} exists and is not a table written by Spark; refusing to replace it")
 
 
-def overwrite_writer(df: DataFrame, path: str):
-    """``df.write`` in overwrite mode, after :func:`check_replaceable` on ``path``."""
-    check_replaceable(df.sparkSession, path)
-    return df.write.mode("overwrite")
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder beside ``path``, then put it in the place of ``path``.
+
+    A failed write leaves ``path`` as it was. The earlier output is kept beside it, as
+    ``<path>.replaced-<id>``.
+    """
+    check_replaceable(spark, path)
+    run = uuid.uuid4().hex
+    fresh = f"{path.rstrip('/')}.new-{run}"
+    try:
+        write(fresh)
+        fs, target = _fs_path(spark, path)
+        if fs.exists(target) and not fs.rename(target, _fs_path(spark, f"{path.rstrip('/')}.replaced-{run}")[1]):
+            raise OSError(f"cannot set {path} aside")
+        if not fs.rename(_fs_path(spark, fresh)[1], target):
+            raise OSError(f"cannot move the new output to {path}")
+    except BaseException:
+        remove_dir(spark, fresh)
+        raise
+
+
+def _pointer(root: str) -> str:
+    return f"{root.rstrip('/')}/_current.json"
+
+
+def current_versions(spark: SparkSession, root: str) -> dict[str, str]:
+    """Folder of each table's current version, relative to ``root``."""
+    fs, path = _fs_path(spark, _pointer(root))
+    if not fs.exists(path):
+        return {}
+    stream = fs.open(path)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def write_version(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of table ``name`` and return it; readers do not see it yet."""
+    version = f"_versions/{name}/{uuid.uuid4().hex}"
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    try:
+        writer.parquet(table_dir(root, version))
+    except BaseException:
+        remove_dir(df.sparkSession, table_dir(root, version))
+        raise
+    return version
+
+
+def publish_versions(spark: SparkSession, root: str, versions: dict[str, str]) -> None:
+    """Make ``versions`` (table name to version) current, all in one step."""
+    jvm = spark.sparkContext._jvm
+    fs, fresh = _fs_path(spark, f"{_pointer(root)}.{uuid.uuid4().hex}")
+    out = fs.create(fresh)
+    out.write(bytearray(json.dumps(current_versions(spark, root) | versions, indent=1).encode()))
+    out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    target = fs.makeQualified(_fs_path(spark, _pointer(root))[1])
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(fresh), target, options)
+
+
+def discard_versions(spark: SparkSession, root: str, versions: dict[str, str]) -> None:
+    """Delete versions that this run wrote and did not publish."""
+    for version in versions.values():
+        remove_dir(spark, table_dir(root, version))
+
+
+def unused_versions(spark: SparkSession, root: str) -> list[str]:
+    """Folders of versions that are no longer current, for a clean-up when no reader needs them."""
+    current = {table_dir(root, version) for version in current_versions(spark, root).values()}
+    fs, pattern = _fs_path(spark, f"{root.rstrip('/')}/_versions/{{*,*/*}}/" + "[0-9a-f]" * 32)
+    found = [status.getPath().toUri().getPath() for status in fs.globStatus(pattern) or []]
+    return sorted(path for path in found if not any(path.endswith(kept.partition("_versions")[2]) for kept in current))
 
 
 def replace_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite table ``name`` under ``root`` with ``df``: a full refresh, so reruns never accumulate."""
-    path = table_dir(root, name)
-    writer = overwrite_writer(df, path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Make ``df`` the content of table ``name`` under ``root``."""
+    publish_versions(df.sparkSession, root, {name: write_version(df, root, name, partition_by)})
 
 
 def remove_dir(spark: SparkSession, path: str) -> None:
@@ -94,9 +168,9 @@ class ValidationError(RuntimeError):
 
 
 def create_warehouse(spark: SparkSession, root: str) -> None:
-    """Create the six warehouse tables empty, with their types, where they do not exist yet.
+    """Recreate the six warehouse tables empty, with their current columns and types.
 
-    Idempotent: existing tables are left as they are, so running it twice is harmless.
+    Tables that exist, whatever their columns, are replaced together.
     """
     from pyspark.sql import types as T
 
@@ -117,7 +191,5 @@ def create_warehouse(spark: SparkSession, root: str) -> None:
         "dim_ship_mode": struct(schemas.DIM_SHIP_MODE_COLUMNS, common),
         "fact_sales": struct(schemas.FACT_COLUMNS, common),
     }
-    for name, schema in tables.items():
-        fs, hpath = _fs_path(spark, table_dir(root, name))
-        if not fs.exists(hpath):
-            spark.createDataFrame([], schema).write.parquet(table_dir(root, name))
+    empty = {name: write_version(spark.createDataFrame([], schema), root, name) for name, schema in tables.items()}
+    publish_versions(spark, root, empty)

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermart.sources.warehouse import overwrite_writer
 
 from ordermart.functions.parsing import parse_whole_number
 from ordermart.functions.text import clean_text
@@ -29,7 +28,7 @@ def file_line_counts(stream: DataFrame) -> DataFrame:
 def _write_batch(output_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         path = f"{output_dir}/batch_id={batch_id}"
-        overwrite_writer(batch, path).parquet(path)
+        batch.write.mode("overwrite").parquet(path)  # the batch's own folder, also after a failed write
 
     return write
 

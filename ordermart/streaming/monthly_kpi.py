@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermart.sources.warehouse import overwrite_writer
 
 from ordermart.functions.money import exact_ratio
 from ordermart.schemas import MONEY_SUM_TYPE, STAGING_SCHEMA
@@ -35,7 +34,7 @@ def monthly_sums(stream: DataFrame) -> DataFrame:
 def _write_result(result_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch.select("month", "total_sales", "total_profit", exact_ratio(F.col("total_profit"), F.col("total_sales")).alias("profit_margin"))
-        overwrite_writer(out, result_dir).parquet(result_dir)
+        out.write.mode("overwrite").parquet(result_dir)  # the stream's own folder, also after a failed write
 
     return write
 

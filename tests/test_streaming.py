@@ -11,6 +11,7 @@ from ordermart.plans.extract import clean_orders
 from ordermart.plans.kpis import kpi_monthly_trend
 from ordermart.schemas import ORDER_LINE_COLUMNS, STAGING_SCHEMA
 from ordermart.streaming import file_monitor, ingest, monthly_kpi
+from ordermart.sources.warehouse import read_warehouse_table
 
 HEADER = ["Row ID", "Order ID", "Order Date", "Ship Date", "Ship Mode", "Customer ID", "Customer Name", "Segment", "Country",
           "City", "State", "Postal Code", "Region", "Product ID", "Category", "Sub-Category", "Product Name", "Sales",
@@ -68,7 +69,7 @@ def test_ingest_keeps_first_line_in_file_order_across_restarts(spark, setup):
     assert {r["row_id"]: r["source_file"] for r in got.collect()} == {1: "a.csv", 2: "a.csv", 3: "b.csv"}
     root = str(tmp / "wh")
     assert ingest.publish_ingested_staging(spark, out, root) == 3
-    published = spark.read.parquet(f"{root}/stg_orders")
+    published = read_warehouse_table(spark, root, "stg_orders")
     assert sorted(map(tuple, published.collect())) == sorted(map(tuple, ingest.ingested_staging(spark, out).select(*published.columns).collect()))
 
 

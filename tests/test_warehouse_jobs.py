@@ -105,21 +105,71 @@ def test_writers_refuse_foreign_folders(spark, sf, tmp_path):
     assert spark.read.csv(out, header=True).count() == 3
 
 
-def test_raw_csv_round_trip(spark, tmp_path):
+def test_raw_csv_files_are_bound_by_their_own_headers(spark, tmp_path):
     from ordermart.sources.csv import read_raw_csv
 
-    # A made-up extract with a quoted comma, doubled quotes, a quoted line break and a BOM header.
-    text = '﻿Row ID,Product Name,Sales\n1,"Pad, 8"" ruled","1,200.50"\n2,"two\nlines",3\n'
-    path = tmp_path / "extract.csv"
-    path.write_text(text, encoding="utf-8")
-    df = read_raw_csv(spark, str(path))
-    assert df.columns == ["row_id", "product_name", "sales", "source_file", "line_no"]
-    assert sorted(r["line_no"] for r in df.collect()) == [2, 3]
-    got = sorted((r["row_id"], r["product_name"], r["sales"], r["source_file"]) for r in df.collect())
-    assert got == [("1", 'Pad, 8" ruled', "1,200.50", "extract.csv"), ("2", "two\nlines", "3", "extract.csv")]
-    (tmp_path / "bad.csv").write_text("Order ID,order-id\n1,2\n", encoding="utf-8")
-    with pytest.raises(ValueError, match="collide"):
-        read_raw_csv(spark, str(tmp_path / "bad.csv"))
+    # Made-up extracts: a quoted comma, doubled quotes, a quoted line break, a BOM, another column order, a short line.
+    (tmp_path / "a.csv").write_text('\ufeffRow ID,Sales,Profit,Product Name\n1,"1,200.50",7,"Pad, 8"" ruled"\n2,3,-1,"two\nlines"\n', encoding="utf-8")
+    (tmp_path / "b.csv").write_text("Profit,Notes,Sales,Row ID\n9,x,10,3\n8\n", encoding="utf-8")
+    lines, files = read_raw_csv(spark, str(tmp_path), ["row_id", "sales", "profit", "product_name"])
+    assert rows(lines) == sorted([
+        ("a.csv", 2, "1", "1,200.50", "7", 'Pad, 8" ruled'), ("a.csv", 3, "2", "3", "-1", "two\nlines"),
+        ("b.csv", 2, "3", "10", "9", None), ("b.csv", 3, None, None, "8", None),
+    ], key=repr)
+    assert {row.file_name: row.header[-1] for row in files.collect()} == {"a.csv": "Product Name", "b.csv": "Row ID"}
+    (tmp_path / "c.csv").write_text("Row ID,Sales\n1,2,3\n", encoding="utf-8")
+    with pytest.raises(Exception, match="more cells than header fields in c.csv, record 2"):
+        read_raw_csv(spark, str(tmp_path), ["row_id"])[0].collect()
+
+
+def test_failed_writes_keep_the_old_data_and_the_next_run_succeeds(spark, tmp_path):
+    from ordermart.sources.csv import write_clean_csv
+    from ordermart.sources.warehouse import replace_table, unused_versions
+
+    out, root = str(tmp_path / "out"), str(tmp_path / "wh")
+    failing = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("made to fail")).cast("long")).otherwise(F.col("id")).alias("id"))
+    for count in (3, 4):
+        write_clean_csv(spark.range(count), out)
+        replace_table(spark.range(count), root, "numbers")
+        with pytest.raises(Exception, match="made to fail"):
+            write_clean_csv(failing, out)
+        with pytest.raises(Exception, match="made to fail"):
+            replace_table(failing, root, "numbers")
+        assert spark.read.csv(out, header=True).count() == read_warehouse_table(spark, root, "numbers").count() == count
+    assert len(unused_versions(spark, root)) == 1
+
+
+def test_failed_refresh_leaves_every_table_as_it_was(spark, sf, tmp_path):
+    from ordermart.sources.warehouse import current_versions
+
+    lines, files = extract_inputs(spark, sf)
+    root = str(tmp_path / "wh")
+    refresh.refresh_warehouse(spark, lines, files, root, RUN_TS)
+    before = current_versions(spark, root)
+    # The first line of one customer gets another name, which the customer dimension must refuse.
+    victim = lines.filter("customer_id is not null").orderBy("source_file", "line_no").first()
+    here = (F.col("source_file") == victim.source_file) & (F.col("line_no") == victim.line_no)
+    conflicting = lines.withColumn("customer_name", F.when(here, F.lit("Other Name")).otherwise(F.col("customer_name")))
+    conflicting = conflicting.withColumn("customer_id", F.when(F.col("customer_id").isNotNull(), F.lit(victim.customer_id)))
+    with pytest.raises(Exception, match="more than one variant"):
+        refresh.refresh_warehouse(spark, conflicting, files, root, RUN_TS)
+    assert current_versions(spark, root) == before
+
+
+def test_places_with_vertical_bars_do_not_conflict(spark):
+    from ordermart.plans.quality import unique_violations
+    from ordermart.schemas import GEO_COLUMNS
+
+    def line(**place):
+        return {"customer_id": None, "customer_name": None, "segment": None} | dict.fromkeys(GEO_COLUMNS, "x") | place
+
+    def conflicts(*lines):
+        schema = ", ".join(f"{name} string" for name in ["customer_id", "customer_name", "segment", *GEO_COLUMNS])
+        names = [part.split()[0] for part in schema.split(", ")]
+        return unique_violations(spark.createDataFrame([tuple(one[name] for name in names) for one in lines], schema)).count()
+
+    assert conflicts(line(**{GEO_COLUMNS[0]: "a|b", GEO_COLUMNS[1]: "c"}), line(**{GEO_COLUMNS[0]: "a", GEO_COLUMNS[1]: "b|c"})) == 0
+    assert conflicts(line(postal_code=None), line(postal_code="")) == 1
 
 
 def test_create_warehouse_is_idempotent(spark, tmp_path):
@@ -134,10 +184,7 @@ def test_create_warehouse_is_idempotent(spark, tmp_path):
 
 
 def test_csv_extract_cleans_like_the_table_layout(spark, tmp_path):
-    from ordermart.plans.extract import CLEAN_COLUMNS, clean_cells, conform_to_staging_types
-    from ordermart.operators.dedupe import keep_first_per_key
-    from ordermart.schemas import ORDER_LINE_COLUMNS
-    from ordermart.sources.csv import read_raw_csv, require_columns
+    from ordermart.plans.extract import clean_csv_folder
 
     # A made-up extract: a repeated row id whose first line must win, and a footer line.
     header = "Row ID,Order ID,Order Date,Ship Date,Ship Mode,Customer ID,Customer Name,Segment,Country,City,State,Postal Code,Region,Product ID,Category,Sub-Category,Product Name,Sales,Quantity,Discount,Profit"
@@ -147,12 +194,10 @@ def test_csv_extract_cleans_like_the_table_layout(spark, tmp_path):
         "2,O-2,2020-02-01,,Air,C2,Kit,Trade,US,Elm,VT,,East,P2,Tech,Phones,Set,\"1,000.50\",2,0.1,-3",
         "Total,,,,,,,,,,,,,,,,,1110.50,,,",
     ]
-    path = tmp_path / "orders.csv"
-    path.write_text("\n".join([header] + body) + "\n", encoding="utf-8")
-    raw = require_columns(read_raw_csv(spark, str(path)), ORDER_LINE_COLUMNS)
-    data = clean_cells(raw).filter("row_id is not null").drop("raw_row_id")
-    clean = conform_to_staging_types(keep_first_per_key(data, ["row_id"], ["source_file", "line_no"]).select(*CLEAN_COLUMNS))
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    (folder / "orders.csv").write_text("\n".join([header] + body) + "\n", encoding="utf-8")
+    (folder / "rejected.csv").write_text("Row ID,Order ID\n7,O-7\n", encoding="utf-8")
+    clean = clean_csv_folder(spark, str(folder), str(tmp_path / "clean"))
     got = {r["row_id"]: (str(r["sales"]), r["ship_date"], r["postal_code"]) for r in clean.collect()}
     assert got == {1: ("10.00", dt.date(2020, 1, 8), "01234"), 2: ("1000.50", None, None)}
-    with pytest.raises(ValueError, match="missing required columns"):
-        require_columns(raw.drop("profit"), ORDER_LINE_COLUMNS)
