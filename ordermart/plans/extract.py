@@ -10,6 +10,7 @@ de-duplication.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,8 +72,8 @@ def clean_cells(lines: DataFrame) -> DataFrame:
     return widened.select(*cols)
 
 
-def conform_to_staging_types(df: DataFrame) -> DataFrame:
-    """Bind cleaned lines to the staging types by name; extra columns are dropped.
+def conform_to_staging_types(df: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Bind cleaned lines to the staging types by name; extra columns but ``also`` are dropped.
 
     Casts are strict ANSI casts: a value too large for its type fails the job instead
     of turning into NULL. Amounts are rounded half away from zero, per row.
@@ -85,7 +86,7 @@ def conform_to_staging_types(df: DataFrame) -> DataFrame:
             if c in AMOUNT_SCALES:
                 col = F.round(col, AMOUNT_SCALES[c])
             out.append(strict_cast(col, types[c].simpleString(), c).alias(c))
-    return df.select(*out)
+    return df.select(*out, *also)
 
 
 def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -93,14 +94,19 @@ def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return clean_cells(lines_of_accepted_files(lines, files)).filter(F.col("row_id").isNotNull())
 
 
-def clean_orders(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """One typed row per row id: the first line by (source_file, line_no) wins."""
+def first_data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Cleaned data lines of accepted files, one per row id: the first by (source_file, line_no)."""
     # Only the row id is parsed before repeats go; the shuffle by row id then also spreads
     # the cleaning of the other columns.
     text = lines_of_accepted_files(lines, files).withColumn("_id", blank_to_null(strip_unicode_space(F.col("row_id"))))
     keyed = text.withColumn("_id", whole_from_wide(wide_number(F.col("_id")), "bigint")).filter(F.col("_id").isNotNull())
     kept = keep_first_per_key(keyed, ["_id"], ["source_file", "line_no"])
-    return conform_to_staging_types(clean_cells(kept).select(*CLEAN_COLUMNS))
+    return clean_cells(kept).select(*CLEAN_COLUMNS, "line_no")
+
+
+def clean_orders(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per row id, with staging types: the first line by (source_file, line_no) wins."""
+    return conform_to_staging_types(first_data_lines(lines, files))
 
 
 def cleaning_summary(lines: DataFrame, files: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import time
 from decimal import Decimal as D
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ordermart.plans.extract import clean_orders
@@ -55,14 +56,14 @@ def test_ingest_keeps_first_line_in_file_order_across_restarts(spark, setup):
     manifest, land, all_lines, tmp = setup
     out, ckpt, landing = str(tmp / "staging"), str(tmp / "ckpt"), str(tmp / "landing")
     land("b.csv")
-    ingest.start_extract_ingest(spark, landing, manifest, out, ckpt).awaitTermination()
+    ingest.start_extract_ingest(spark, landing, lambda _: manifest, out, ckpt).awaitTermination()
     first = {r["row_id"]: r["sales"] for r in ingest.ingested_staging(spark, out).collect()}
     assert first == {2: D("20.00"), 3: D("30.00")}
     land("a.csv")
     land("bad.csv")
-    ingest.start_extract_ingest(spark, landing, manifest, out, ckpt).awaitTermination()
+    ingest.start_extract_ingest(spark, landing, lambda _: manifest, out, ckpt).awaitTermination()
     # A restart with nothing new changes nothing.
-    ingest.start_extract_ingest(spark, landing, manifest, out, ckpt).awaitTermination()
+    ingest.start_extract_ingest(spark, landing, lambda _: manifest, out, ckpt).awaitTermination()
     got = ingest.ingested_staging(spark, out).drop("loaded_at")
     want = clean_orders(all_lines, manifest)
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
@@ -73,6 +74,52 @@ def test_ingest_keeps_first_line_in_file_order_across_restarts(spark, setup):
     assert sorted(map(tuple, published.collect())) == sorted(map(tuple, ingest.ingested_staging(spark, out).select(*published.columns).collect()))
 
 
+def written_ids(spark, out, batch):
+    return sorted(r["row_id"] for r in spark.read.parquet(f"{out}/batch_id={batch}").collect())
+
+
+def test_ingest_writes_a_row_only_when_its_winner_changes(spark, setup):
+    manifest, land, _, tmp = setup
+    out, ckpt, landing = str(tmp / "staging"), str(tmp / "ckpt"), str(tmp / "landing")
+    for name in ("a.csv", "b.csv"):  # b.csv repeats row 2 of a.csv, but comes after it in file order
+        land(name)
+        ingest.start_extract_ingest(spark, landing, lambda _: manifest, out, ckpt).awaitTermination()
+    assert [written_ids(spark, out, batch) for batch in (0, 1)] == [[1, 2], [3]]
+
+
+def test_ingest_waits_for_a_late_manifest_row(spark, setup):
+    manifest, land, _, tmp = setup
+    out, ckpt, landing = str(tmp / "staging"), str(tmp / "ckpt"), str(tmp / "landing")
+    known = ["b.csv"]
+
+    def read_files(_):
+        return manifest.where(F.col("file_name").isin(known))
+
+    land("b.csv")
+    ingest.start_extract_ingest(spark, landing, read_files, out, ckpt).awaitTermination()
+    land("a.csv")
+    with pytest.raises(StreamingQueryException, match="a.csv has landed but is not in the manifest"):
+        ingest.start_extract_ingest(spark, landing, read_files, out, ckpt).awaitTermination()
+    assert {r["row_id"] for r in ingest.ingested_staging(spark, out).collect()} == {2, 3}
+    known.append("a.csv")
+    ingest.start_extract_ingest(spark, landing, read_files, out, ckpt).awaitTermination()
+    assert {r["row_id"]: r["source_file"] for r in ingest.ingested_staging(spark, out).collect()} == {1: "a.csv", 2: "a.csv", 3: "b.csv"}
+
+
+def test_ingest_restarts_after_a_failed_batch(spark, setup):
+    manifest, land, _, tmp = setup
+    out, ckpt, landing = tmp / "staging", str(tmp / "ckpt"), str(tmp / "landing")
+    land("b.csv")
+    broken = manifest.withColumn("header", F.raise_error(F.lit("made-up failure")).cast("array<string>"))
+    with pytest.raises(StreamingQueryException):
+        ingest.start_extract_ingest(spark, landing, lambda _: broken, str(out), ckpt).awaitTermination()
+    # What a write that was cut off leaves behind, made up for the test.
+    (out / "batch_id=0").mkdir(parents=True)
+    (out / "batch_id=0" / "part-left-behind.parquet").write_text("cut off")
+    ingest.start_extract_ingest(spark, landing, lambda _: manifest, str(out), ckpt).awaitTermination()
+    assert {r["row_id"] for r in ingest.ingested_staging(spark, str(out)).collect()} == {2, 3}
+
+
 def test_file_monitor_counts_each_file_once(spark, setup):
     manifest, land, _, tmp = setup
     out, ckpt, landing = str(tmp / "monitor"), str(tmp / "ckpt"), str(tmp / "landing")
