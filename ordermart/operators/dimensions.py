@@ -55,9 +55,9 @@ def tuple_members(lines: DataFrame, cols: list[str]) -> DataFrame:
     return lines.select(*cols).distinct()
 
 
-def with_surrogate_key(members: DataFrame, key: str, order_cols: list[str], created_at: Column, columns: list[str]) -> DataFrame:
+def with_surrogate_key(members: DataFrame, key: str, order_cols: list[str], created_at: Column, columns: list[str], scratch: str | None = None) -> DataFrame:
     """Number members 1..N by ``order_cols`` ascending, NULLs first, and stamp ``created_at``."""
-    keyed = assign_dense_keys(members, key, [F.col(c).asc_nulls_first() for c in order_cols])
+    keyed = assign_dense_keys(members, key, [F.col(c).asc_nulls_first() for c in order_cols], scratch=scratch)
     return keyed.withColumn("created_at", created_at).select(*columns)
 
 

@@ -8,17 +8,21 @@ of all earlier partitions) is added. The offsets table has one row per partition
 so it is bounded by the partition count and safe to broadcast.
 
 Range bounds are sampled, and rows reach the sampler in an order that can differ
-between two evaluations. The numbered rows are therefore stored once with a
-reliable checkpoint before the offsets are counted: positions and offsets are then
-read from the same stored rows, and a lost executor re-reads them instead of
-renumbering.
+between two evaluations. The numbered rows are therefore stored once before the
+offsets are counted: positions and offsets are then read from the same stored rows,
+and a lost executor re-reads them instead of renumbering. They go to Parquet in the
+caller's scratch folder if there is one, else to a reliable checkpoint.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermart.sources.warehouse import materialize
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -32,12 +36,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
 
 
-def assign_dense_keys(df: DataFrame, key: str, order_by: list[Column], num_partitions: int | None = None) -> DataFrame:
-    """Add column ``key`` numbering the rows 1..N following ``order_by`` (a total order)."""
+def assign_dense_keys(df: DataFrame, key: str, order_by: list[Column], num_partitions: int | None = None, scratch: str | None = None) -> DataFrame:
+    """Add column ``key`` numbering the rows 1..N following ``order_by`` (a total order).
+
+    ``scratch`` is a folder that the caller removes once the result is written elsewhere.
+    """
     ranged = df.repartitionByRange(num_partitions, *order_by) if num_partitions else df.repartitionByRange(*order_by)
     numbered = ranged.sortWithinPartitions(*order_by).withColumn("_mid", F.monotonically_increasing_id())
-    ensure_checkpoint_dir(df.sparkSession)
-    stored = numbered.checkpoint(eager=True)
+    if scratch:
+        stored = materialize(numbered, f"{scratch}/{key}-{uuid.uuid4().hex}")
+    else:
+        ensure_checkpoint_dir(df.sparkSession)
+        stored = numbered.checkpoint(eager=True)
     stored = stored.withColumn("_part", F.shiftright("_mid", _POS_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
     )

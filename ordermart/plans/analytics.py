@@ -44,6 +44,28 @@ def yearly_growth_by_category(stg: DataFrame) -> DataFrame:
     return with_prev.select(F.col("year").cast("int"), "category", "total_sales", "prev_sales", growth.alias("growth"))
 
 
+def open_lines_by_day(stg: DataFrame) -> DataFrame:
+    """Per calendar day: lines ordered, lines shipped, and lines (with their sales) still open
+    at its end. Lines without a ship date, or shipped before their order date, are left out.
+
+    Lines are summed per day before the running totals, so these see one row per day.
+    """
+    lines = stg.where("ship_date >= order_date")
+    came = lines.groupBy(F.col("order_date").alias("day")).agg(F.count(F.lit(1)).alias("ordered"), F.sum("sales").alias("sales_in"))
+    went = lines.groupBy(F.col("ship_date").alias("day")).agg(F.count(F.lit(1)).alias("shipped"), F.sum("sales").alias("sales_out"))
+    span = lines.agg(F.min("order_date").alias("first"), F.max("ship_date").alias("last")).where("first is not null")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    flow = days.join(came, "day", "left").join(went, "day", "left").na.fill(0)
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return flow.select(
+        "day",
+        F.col("ordered").alias("ordered_lines"),
+        F.col("shipped").alias("shipped_lines"),
+        F.sum(F.col("ordered") - F.col("shipped")).over(so_far).alias("open_lines"),
+        F.sum(F.col("sales_in") - F.col("sales_out")).over(so_far).cast(MONEY_SUM_TYPE).alias("open_sales"),
+    )
+
+
 def customer_lifetime_summary(stg: DataFrame) -> DataFrame:
     """Per customer: orders, lines, first and last order dates, lifetime sales and profit.
 
@@ -332,6 +354,7 @@ monthly_sales_forecast_job = _job(monthly_sales_forecast)
 returns_by_month_job = _job(returns_by_month)
 discount_margin_trend_job = _job(discount_margin_trend)
 customer_churn_by_segment_job = _job(customer_churn_by_segment)
+open_lines_by_day_job = _job(open_lines_by_day)
 
 
 # Equivalent DuckDB SQL over ``staged_lines``.
@@ -462,3 +485,12 @@ g AS (SELECT segment, count(*) AS customers,
       FROM c GROUP BY segment)
 SELECT segment, customers, churned, {_exact_sql('churned', 'customers', 0)} AS churn_rate FROM g
 """
+
+OPEN_LINES_BY_DAY_SQL = """
+WITH l AS (SELECT order_date, ship_date, sales FROM staged_lines WHERE ship_date >= order_date),
+d AS (SELECT CAST(unnest(generate_series(min(order_date), max(ship_date), INTERVAL 1 DAY)) AS DATE) AS day FROM l)
+SELECT day, count(*) FILTER (WHERE order_date = day) AS ordered_lines, count(*) FILTER (WHERE ship_date = day) AS shipped_lines,
+       count(*) FILTER (WHERE order_date <= day AND ship_date > day) AS open_lines,
+       CAST(coalesce(sum(sales) FILTER (WHERE order_date <= day AND ship_date > day), 0) AS DECIMAL(22,2)) AS open_sales
+FROM d LEFT JOIN l ON day BETWEEN order_date AND ship_date GROUP BY day
+"""

@@ -9,13 +9,18 @@ the build while the customer dimension is materialised, before any table changes
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordermart.plans.load import STAGING_TABLE, staging_checks
 from ordermart.plans.star import Star, build_star, default_run_ts, staging_of
 from ordermart.plans.validation import foreign_key_check, not_null_check, raise_on_violations, unique_check
-from ordermart.schemas import FACT_COLUMNS, FACT_FOREIGN_KEYS, FACT_REQUIRED, GEO_COLUMNS
-from ordermart.sources.warehouse import discard_versions, publish_versions, read_version, warehouse_root, write_version
+from ordermart.schemas import FACT_COLUMNS, FACT_FOREIGN_KEYS, FACT_REQUIRED, GEO_COLUMNS, STAGING_COLUMNS
+from ordermart.sources.warehouse import (
+    discard_versions, new_scratch_dir, publish_versions, read_version, read_warehouse_table, remove_dir, warehouse_root, write_version,
+)
 
 _DIM_KEYS = {
     "dim_customer": ("customer_key", ["customer_id"]),
@@ -67,7 +72,47 @@ def publish_star(spark: SparkSession, star: Star, root: str) -> Star:
 
 
 def build_star_schema(spark: SparkSession, stg: DataFrame, root: str, run_ts) -> Star:
-    return publish_star(spark, build_star(stg, run_ts), root)
+    scratch = new_scratch_dir(spark, root)
+    try:
+        return publish_star(spark, build_star(stg, run_ts, scratch), root)
+    finally:
+        remove_dir(spark, scratch)
+
+
+def recreate_warehouse(spark: SparkSession, stg: DataFrame, root: str, run_ts=None) -> DataFrame:
+    """Replace staging and the star schema under ``root``, whatever columns they have now, with
+    tables of the current columns filled from ``stg``; return :func:`column_fill` of all six.
+
+    The new tables are written and validated first and published together, so a failure
+    leaves the old ones as they were.
+    """
+    scratch = new_scratch_dir(spark, root)
+    versions = {STAGING_TABLE: write_version(stg.select(*STAGING_COLUMNS), root, STAGING_TABLE)}
+    try:
+        staged = read_version(spark, root, versions[STAGING_TABLE])
+        raise_on_violations(staging_checks(staged))
+        versions |= write_star(spark, build_star(staged, run_ts or default_run_ts(staged), scratch), root)[0]
+        publish_versions(spark, root, versions)
+    except BaseException:
+        discard_versions(spark, root, versions)
+        raise
+    finally:
+        remove_dir(spark, scratch)
+    fills = [column_fill(name, read_warehouse_table(spark, root, name)) for name in versions]
+    return reduce(DataFrame.unionAll, fills)
+
+
+def column_fill(name: str, table: DataFrame) -> DataFrame:
+    """One row per column of ``table``: its place, type and number of rows with a value."""
+    filled = table.agg(*[F.count(field.name).alias(field.name) for field in table.schema])
+    columns = [
+        F.struct(
+            F.lit(name).alias("table_name"), F.lit(position).alias("position"), F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("data_type"), F.col(field.name).alias("filled"),
+        )
+        for position, field in enumerate(table.schema, 1)
+    ]
+    return filled.select(F.inline(F.array(*columns)))
 
 
 def build_star_schema_job(spark: SparkSession, tables_dir: str, warehouse: str | None = None, run_ts: dt.datetime | None = None) -> DataFrame:

@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import utc_date
+from ordermart.functions.money import money_sum
 from ordermart.functions.parsing import parse_date, parse_plain_decimal, parse_whole_number
 from ordermart.functions.text import MISSING_TOKENS, strip_unicode_space
 from ordermart.plans.extract import (
+    PARSED_EXTRACT_LINES_SQL,
     clean_cells, clean_orders, data_lines, extract_inputs, lines_of_accepted_files,
 )
 from ordermart.plans.headers import validate_file_headers
@@ -102,6 +104,25 @@ def late_arrivals(lines: DataFrame, files: DataFrame, days: int = 60) -> DataFra
     )
 
 
+def correction_impact(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per order month: sales and profit as kept (first copy of each row id), and as they would
+    be if the last value sent for each row id replaced it."""
+    place = F.struct("source_file", "line_no")
+    copies = data_lines(lines, files).groupBy("row_id").agg(
+        F.min_by(F.struct("order_date", "sales", "profit"), place).alias("kept"),
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), place)).alias(c) for c in ("sales", "profit")],
+    )
+    same = F.col("sales").eqNullSafe(F.col("kept.sales")) & F.col("profit").eqNullSafe(F.col("kept.profit"))
+    return copies.groupBy(F.trunc("kept.order_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(~same).alias("corrected_lines"),
+        money_sum("kept.sales").alias("kept_sales"),
+        money_sum("sales").alias("corrected_sales"),
+        money_sum("kept.profit").alias("kept_profit"),
+        money_sum("profit").alias("corrected_profit"),
+    )
+
+
 def late_line_impact(lines: DataFrame, files: DataFrame, days: int = 60) -> DataFrame:
     """Per order month and region, the cleaned lines, sales and profit that arrived late
     (their file was received more than ``days`` days after the order date), next to all
@@ -315,6 +336,10 @@ def quarantine_bad_lines_job(spark: SparkSession, tables_dir: str, output_dir: s
     return spark.read.parquet(path)
 
 
+def correction_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return correction_impact(*extract_inputs(spark, tables_dir))
+
+
 def late_line_impact_job(spark: SparkSession, tables_dir: str, days: int = 60) -> DataFrame:
     return late_line_impact(*extract_inputs(spark, tables_dir), days=days)
 
@@ -505,3 +530,18 @@ SELECT CAST(date_trunc('month', c.order_date) AS DATE) AS month, c.region, count
 FROM ({_CLEAN}) c LEFT JOIN extract_files f ON f.file_name = c.source_file
 WHERE c.order_date IS NOT NULL GROUP BY ALL
 """
+
+# Monthly totals with the first and with the last value sent for each row id.
+CORRECTION_IMPACT_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT row_id, first_value(order_date) OVER w AS order_date, first_value(sales) OVER w AS ks, first_value(profit) OVER w AS kp,
+         last_value(sales IGNORE NULLS) OVER w AS cs, last_value(profit IGNORE NULLS) OVER w AS cp
+  FROM ({PARSED_EXTRACT_LINES_SQL}) WHERE row_id IS NOT NULL
+  WINDOW w AS (PARTITION BY row_id ORDER BY source_file, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+)
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS lines,
+       count(*) FILTER (WHERE ks IS DISTINCT FROM cs OR kp IS DISTINCT FROM cp) AS corrected_lines,
+       CAST(sum(ks) AS DECIMAL(22,2)) AS kept_sales, CAST(sum(cs) AS DECIMAL(22,2)) AS corrected_sales,
+       CAST(sum(kp) AS DECIMAL(22,2)) AS kept_profit, CAST(sum(cp) AS DECIMAL(22,2)) AS corrected_profit
+FROM c GROUP BY 1
+"""

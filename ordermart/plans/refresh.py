@@ -62,7 +62,7 @@ def refresh_warehouse(spark: SparkSession, lines: DataFrame, files: DataFrame, r
         counts = extract_counts(lines, files, clean.count())
         versions |= write_staging(spark, clean, root, ts)
         stg = read_version(spark, root, versions[STAGING_TABLE])
-        tables, star = write_star(spark, build_star(stg, ts), root)
+        tables, star = write_star(spark, build_star(stg, ts, scratch), root)
         versions |= tables
         scorecard = materialize(quality.quality_scorecard(stg, star.fact_sales), f"{scratch}/scorecard")
         reports = {name: report(stg) for name, report in KPI_REPORTS.items()}

@@ -43,9 +43,9 @@ def default_run_ts(staging: DataFrame) -> dt.datetime:
     return staging.agg(F.max(F.col("loaded_at").cast("timestamp"))).first()[0]
 
 
-def dim_customer(stg: DataFrame, run_ts) -> DataFrame:
+def dim_customer(stg: DataFrame, run_ts, scratch: str | None = None) -> DataFrame:
     members = single_variant_members(stg, "customer_id", ["customer_name", "segment"], "customer id")
-    return with_surrogate_key(members, "customer_key", ["customer_id"], run_timestamp(run_ts), DIM_CUSTOMER_COLUMNS)
+    return with_surrogate_key(members, "customer_key", ["customer_id"], run_timestamp(run_ts), DIM_CUSTOMER_COLUMNS, scratch)
 
 
 def customer_keys(stg: DataFrame) -> DataFrame:
@@ -55,19 +55,19 @@ def customer_keys(stg: DataFrame) -> DataFrame:
     return assign_dense_keys(ids, "customer_key", [F.col("customer_id").asc()])
 
 
-def dim_product(stg: DataFrame, run_ts) -> DataFrame:
+def dim_product(stg: DataFrame, run_ts, scratch: str | None = None) -> DataFrame:
     members = greatest_members(stg, "product_id", ["category", "sub_category", "product_name"])
-    return with_surrogate_key(members, "product_key", ["product_id"], run_timestamp(run_ts), DIM_PRODUCT_COLUMNS)
+    return with_surrogate_key(members, "product_key", ["product_id"], run_timestamp(run_ts), DIM_PRODUCT_COLUMNS, scratch)
 
 
-def dim_geo(stg: DataFrame, run_ts) -> DataFrame:
+def dim_geo(stg: DataFrame, run_ts, scratch: str | None = None) -> DataFrame:
     members = tuple_members(stg, GEO_COLUMNS)
-    return with_surrogate_key(members, "geo_key", GEO_COLUMNS, run_timestamp(run_ts), DIM_GEO_COLUMNS)
+    return with_surrogate_key(members, "geo_key", GEO_COLUMNS, run_timestamp(run_ts), DIM_GEO_COLUMNS, scratch)
 
 
-def dim_ship_mode(stg: DataFrame, run_ts) -> DataFrame:
+def dim_ship_mode(stg: DataFrame, run_ts, scratch: str | None = None) -> DataFrame:
     members = stg.filter(F.col("ship_mode").isNotNull()).select("ship_mode").distinct()
-    return with_surrogate_key(members, "ship_mode_key", ["ship_mode"], run_timestamp(run_ts), DIM_SHIP_MODE_COLUMNS)
+    return with_surrogate_key(members, "ship_mode_key", ["ship_mode"], run_timestamp(run_ts), DIM_SHIP_MODE_COLUMNS, scratch)
 
 
 @dataclass
@@ -111,15 +111,18 @@ def fact_lines(stg: DataFrame, customers: DataFrame, products: DataFrame, geos:
     )
 
 
-def fact_sales(stg: DataFrame, customers: DataFrame, products: DataFrame, geos: DataFrame, modes: DataFrame, run_ts) -> DataFrame:
+def fact_sales(
+    stg: DataFrame, customers: DataFrame, products: DataFrame, geos: DataFrame, modes: DataFrame, run_ts, scratch: str | None = None
+) -> DataFrame:
     lines = fact_lines(stg, customers, products, geos, modes, run_ts)
-    return assign_dense_keys(lines, "sales_key", [F.col("row_id").asc_nulls_first()]).select(*FACT_COLUMNS)
+    return assign_dense_keys(lines, "sales_key", [F.col("row_id").asc_nulls_first()], scratch=scratch).select(*FACT_COLUMNS)
 
 
-def build_star(stg: DataFrame, run_ts) -> Star:
-    """All five tables as lazy DataFrames over ``stg``."""
-    c, p, g, s = dim_customer(stg, run_ts), dim_product(stg, run_ts), dim_geo(stg, run_ts), dim_ship_mode(stg, run_ts)
-    return Star(c, p, g, s, fact_sales(stg, c, p, g, s, run_ts))
+def build_star(stg: DataFrame, run_ts, scratch: str | None = None) -> Star:
+    """All five tables as DataFrames over ``stg``. Their numbered rows are stored in ``scratch``,
+    a folder that the caller removes after writing the tables, or else in checkpoints."""
+    dims = [dim(stg, run_ts, scratch) for dim in (dim_customer, dim_product, dim_geo, dim_ship_mode)]
+    return Star(*dims, fact_sales(stg, *dims, run_ts, scratch))
 
 
 def star_fact_lines(stg: DataFrame, run_ts) -> DataFrame:

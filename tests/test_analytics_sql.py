@@ -22,6 +22,8 @@ CASES = [
     (analytics.returns_by_month_job, analytics.RETURNS_BY_MONTH_SQL, False),
     (analytics.discount_margin_trend_job, analytics.DISCOUNT_MARGIN_TREND_SQL, False),
     (analytics.customer_churn_by_segment_job, analytics.CUSTOMER_CHURN_SQL, False),
+    (analytics.open_lines_by_day_job, analytics.OPEN_LINES_BY_DAY_SQL, False),
+    (diagnostics.correction_impact_job, diagnostics.CORRECTION_IMPACT_SQL, False),
     (diagnostics.duplicate_row_ids_job, diagnostics.REPEATED_ROW_IDS_SQL, False),
     (diagnostics.non_data_lines_job, diagnostics.NON_DATA_LINES_SQL, False),
     (diagnostics.file_reconciliation_job, diagnostics.FILE_RECONCILIATION_SQL, False),

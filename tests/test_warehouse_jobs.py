@@ -62,6 +62,16 @@ def test_build_is_rerunnable_and_refuses_customer_conflicts(spark, sf, tmp_path)
     assert {n: rows(read_warehouse_table(spark, root, n)) for n in snapshot} == snapshot
 
 
+def test_builds_leave_no_intermediate_copies(spark, sf, tmp_path):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = sorted(os.listdir(shared))
+    root = str(tmp_path / "wh")
+    stg = staging_of(spark, sf)
+    for _ in range(2):
+        build.build_star_schema(spark, stg, root, RUN_TS)
+    assert sorted(os.listdir(shared)) == before
+
+
 def test_fact_by_month_layout(spark, sf, tmp_path):
     stg = staging_of(spark, sf)
     fact = build_star(stg, default_run_ts(stg)).fact_sales
