@@ -2,7 +2,8 @@
 
 Every write of a table goes to a new folder. A small pointer file names the current
 version of each table and is replaced in one step, so a set of tables is published
-together or not at all, and a failed write leaves the current versions readable.
+together or not at all, and a failed write leaves the current versions readable. A table
+that grows by appends has several current folders, which are read as one.
 Versions that the pointer no longer names stay until :func:`unused_versions` are deleted.
 """
 
@@ -10,10 +11,12 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+Version = str | list[str]  # one folder below the root, or several after appends
+
 
 def warehouse_root(spark: SparkSession, root: str | None = None) -> str:
     """``root`` if given, else ``ordermart`` under the session's ``spark.sql.warehouse.dir``."""
@@ -31,8 +34,12 @@ def read_warehouse_table(spark: SparkSession, root: str, name: str) -> DataFrame
     return read_version(spark, root, current_versions(spark, root)[name])
 
 
-def read_version(spark: SparkSession, root: str, version: str) -> DataFrame:
-    return spark.read.parquet(table_dir(root, version))
+def version_folders(version: Version) -> list[str]:
+    return [version] if isinstance(version, str) else version
+
+
+def read_version(spark: SparkSession, root: str, version: Version) -> DataFrame:
+    return spark.read.parquet(*[table_dir(root, folder) for folder in version_folders(version)])
 
 
 def scratch_root(spark: SparkSession, root: str) -> str:
@@ -99,8 +106,8 @@ def _pointer(root: str) -> str:
     return f"{root.rstrip('/')}/_current.json"
 
 
-def current_versions(spark: SparkSession, root: str) -> dict[str, str]:
-    """Folder of each table's current version, relative to ``root``."""
+def current_versions(spark: SparkSession, root: str) -> dict[str, Version]:
+    """Folders of each table's current version, relative to ``root``."""
     fs, path = _fs_path(spark, _pointer(root))
     if not fs.exists(path):
         return {}
@@ -123,7 +130,7 @@ def write_version(df: DataFrame, root: str, name: str, partition_by: list[str] |
     return version
 
 
-def publish_versions(spark: SparkSession, root: str, versions: dict[str, str]) -> None:
+def publish_versions(spark: SparkSession, root: str, versions: Mapping[str, Version]) -> None:
     """Make ``versions`` (table name to version) current, all in one step."""
     jvm = spark.sparkContext._jvm
     fs, fresh = _fs_path(spark, f"{_pointer(root)}.{uuid.uuid4().hex}")
@@ -146,7 +153,7 @@ def discard_versions(spark: SparkSession, root: str, versions: dict[str, str]) -
 
 def unused_versions(spark: SparkSession, root: str) -> list[str]:
     """Folders of versions that are no longer current, for a clean-up when no reader needs them."""
-    current = {table_dir(root, version) for version in current_versions(spark, root).values()}
+    current = {table_dir(root, folder) for version in current_versions(spark, root).values() for folder in version_folders(version)}
     fs, pattern = _fs_path(spark, f"{root.rstrip('/')}/_versions/{{*,*/*}}/" + "[0-9a-f]" * 32)
     found = [status.getPath().toUri().getPath() for status in fs.globStatus(pattern) or []]
     return sorted(path for path in found if not any(path.endswith(kept.partition("_versions")[2]) for kept in current))
