@@ -1,9 +1,10 @@
 """Add staging loads to an existing star schema.
 
-Keys once given never change, and the fact's stored lines are neither rewritten nor read in
-full: the new lines become one more folder of the fact. New dimension members are numbered
-after the known ones, by the earliest load that has them and then by natural key, so adding
-loads one by one or together gives the same keys.
+Keys once given never change, and the fact's stored lines are not rewritten: the new lines
+become one more folder of the fact. Stored lines are only read, in a few columns, where their
+row ids lie in the range of the new ones. New dimension members are numbered after the known
+ones, by the earliest load that has them and then by natural key, so adding loads one by one
+or together gives the same keys.
 """
 
 from __future__ import annotations
@@ -78,7 +79,8 @@ def append_loads(spark: SparkSession, lines: DataFrame, root: str, run_ts: dt.da
     known = Star(**{name: read_warehouse_table(spark, root, name) for name in Star.__dataclass_fields__})
     scratch, versions = new_scratch_dir(spark, root), {}
     try:
-        same_ids = known.fact_sales.select(*_COPIED).join(lines.select("row_id"), "row_id", "left_semi")
+        in_range = known.fact_sales.where(F.col("row_id").between(*lines.agg(F.min("row_id"), F.max("row_id")).first()))
+        same_ids = in_range.select(*_COPIED).join(lines.select("row_id"), "row_id", "left_semi")
         new = materialize(_without(lines, same_ids, _COPIED), f"{scratch}/lines")
         if new.isEmpty():
             return
@@ -89,7 +91,7 @@ def append_loads(spark: SparkSession, lines: DataFrame, root: str, run_ts: dt.da
         keyed = _numbered_after(known.fact_sales, resolve_keys(new, *dims.values()), "sales_key", ["loaded_at", "row_id"], scratch)
         versions["fact_sales"] = write_version(keyed.withColumn("loaded_at", run_timestamp(run_ts)).select(*FACT_COLUMNS), root, "fact_sales")
         added = read_version(spark, root, versions["fact_sales"])
-        repeated = known.fact_sales.select("row_id").join(added.select("row_id"), "row_id", "left_semi")
+        repeated = in_range.select("row_id").join(added.select("row_id"), "row_id", "left_semi")
         raise_on_violations([
             *star_checks(Star(**dims, fact_sales=added)),
             unique_check("dim_geo with blank postal codes", dims["dim_geo"].na.fill("", ["postal_code"]), GEO_COLUMNS),
