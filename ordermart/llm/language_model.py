@@ -4,12 +4,14 @@ A token's probability is that of its class, given the words before it, times its
 within the class. The class is predicted by a softmax over hashed features of the context:
 the previous word, the one before, both together, and a pair that skips a word. Frequent
 words have classes of their own, others share classes of similar frequency, and all words
-outside the vocabulary share one.
-
-Word counts cover the whole training corpus. The weights are trained by distributed gradient
-updates: in each round every task follows the gradient through its own part of the corpus,
-and the changes are averaged, feature by feature, in a shuffle. Counts of rare words meet the
-texts in a join, so no vocabulary is ever held in one place.
+outside the vocabulary share one. Contexts know every word, in the vocabulary or not.
+
+Word counts cover the whole training corpus. The model is trained where its contexts meet:
+tokens are dealt to buckets by the word before them, and each bucket learns the weights of
+its own contexts from all their tokens and then scores them. The number of buckets, and with
+it that of weights, grows with the corpus, while a task only ever holds those of one bucket.
+After a word too frequent for one bucket, more words of the context decide. Counts of rare
+words meet the texts in a join, so no vocabulary is ever held in one place.
 """
 
 from __future__ import annotations
@@ -18,23 +20,49 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermart.llm.batches import chunks, documents, stored, utf8_texts
 
 END = b"\n"  # closes every text; no word can contain it
 CONTEXT = 3
-FEATURES = 1 << 13
+KINDS = 4  # kinds of context features, each with slots of its own
+SLOT_BITS = 16
 CLASSES = 64
 OWN_CLASS = 40  # this many of the most frequent tokens are classes of their own
 MAX_VOCABULARY = 50_000
 BLOCK_TOKENS = 16384
-WEIGHT_BLOCKS = 16
-ROUNDS = 2
+BUCKET_BYTES = 6 << 20  # text per bucket
+DEAL_BYTES = 4 << 20  # text whose tokens a task deals out at once
+LEARNS = 128  # marks the class of a token that the model learns from
+RATE = 0.7
+CAUTION = 1e-3  # the larger, the less a context's first tokens change its weights
+UNIT = 1e-6  # log probabilities are added up as whole numbers of this size, so their order never matters
+PART_BITS, TEXT_BITS = 18, 22  # of a row's number: its piece within the task, its place within the piece
+DEALT = pa.schema(
+    {
+        "bucket": pa.int32(),
+        "part": pa.int64(),
+        "n": pa.int32(),
+        "tokens": pa.binary(),
+        "row": pa.int64(),
+        "doc_id": pa.int64(),
+        "n_tokens": pa.int64(),
+        "n_rare": pa.int64(),
+        "count_logs": pa.float64(),
+        "share_logs": pa.float64(),
+        "rare": pa.string(),
+    }
+)
 
 
 @dataclass
@@ -56,6 +84,8 @@ class Vocabulary:
         #: log10 of each token's share of its class; words outside the vocabulary get theirs from the join.
         self.share = np.log10(counts / totals[self.classes])
         self.share[-1] = 0
+        #: No token occurs more often than this.
+        self.at_most = np.append(self.counts, self.counts[-1:].sum())
 
 
 class TokenStream:
@@ -74,6 +104,7 @@ class TokenStream:
         outside = len(vocabulary.counts)
         number = vocabulary.number.get
         self.ids = np.fromiter((number(word, outside) for word in self.words), np.int64, len(self.words))
+        self.hashes = np.fromiter(map(crc32, self.words), np.uint64, len(self.words))
         self.lengths = np.array(lengths, np.int64)
         firsts = np.cumsum(self.lengths + CONTEXT) - self.lengths
         self.text_of = np.repeat(np.arange(len(texts)), self.lengths)
@@ -83,17 +114,31 @@ class TokenStream:
         """Add up one value per token within each text."""
         return np.bincount(self.text_of, values, len(self.lengths))
 
-    def features(self, at: np.ndarray) -> np.ndarray:
-        """Hashed context features of the tokens at the given places, one row per kind."""
-        one, two, three = (self.ids[at - back] + 1 for back in (1, 2, 3))
-        keys = np.stack([one * 8 + 1, two * 8 + 2, (one * 1_000_003 + two) * 8 + 3, (one * 1_000_003 + three) * 8 + 4]).astype(np.uint64)
-        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 13)).astype(np.int64)
+    def features(self) -> np.ndarray:
+        """The slots of every token's context features, one row per kind."""
+        one, two, three = (self.hashes[self.at - back] for back in (1, 2, 3))
+        return np.stack([_hashed(key, SLOT_BITS) for key in (one, two, one << np.uint64(32) | two, one << np.uint64(32) | three)]).astype(np.uint16)
+
+    def meeting_places(self, at_most: np.ndarray, limit: float, salts: np.ndarray) -> np.ndarray:
+        """A 32-bit hash of every token's context, of as few words as keep the tokens that
+        share it below ``limit``. Where three frequent words don't, the texts' ``salts`` do."""
+        place, count = np.zeros(len(self.at), np.uint64), np.full(len(self.at), np.inf)
+        for back in range(1, CONTEXT + 1):
+            place = np.where(count > limit, _hashed(place << np.uint64(32) | self.hashes[self.at - back], 32, back), place)
+            count = np.minimum(count, at_most[self.ids[self.at - back]])
+        ways = np.maximum(np.ceil(count / limit), 1).astype(np.uint64)
+        return np.where(ways > 1, _hashed(place << np.uint64(32) | salts[self.text_of] % ways, 32), place)
+
+
+def _hashed(keys: np.ndarray, bits: int, seed: int = 0) -> np.ndarray:
+    mixed = (keys ^ (keys >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15 + 2 * seed)
+    return ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - bits)
 
 
 def class_probabilities(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    logits = weights[features[0]]
-    for row in features[1:]:
-        logits += weights[row]
+    logits = weights[0].take(features[0], axis=0)
+    for own, row in zip(weights[1:], features[1:], strict=True):
+        logits += own.take(row, axis=0)
     logits += bias
     logits -= logits.max(axis=1, keepdims=True)
     np.exp(logits, out=logits)
@@ -101,19 +146,39 @@ def class_probabilities(weights: np.ndarray, bias: np.ndarray, features: np.ndar
     return logits
 
 
-def _follow_gradient(weights: np.ndarray, squares: np.ndarray, seen: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
+def _follow_gradient(weights: np.ndarray, squares: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
     """One update of the weights, in place, from a block of tokens."""
     error = class_probabilities(weights, bias, features)
     error[np.arange(len(classes)), classes] -= 1
-    for row in features:
-        order = np.argsort(row.astype(np.uint16), kind="stable")  # a radix sort for 16 bits
+    for own, square, row in zip(weights, squares, features, strict=True):
+        order = np.argsort(row, kind="stable")  # a radix sort for 16 bits
         ordered = row[order]
         starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         slope = np.add.reduceat(error.take(order, axis=0), starts, axis=0)
         touched = ordered[starts]
-        squares[touched] += np.einsum("ij,ij->i", slope, slope)
-        weights[touched] -= 0.7 * slope / np.sqrt(squares[touched])[:, None]
-        seen[touched] += np.diff(np.append(starts, len(ordered)))
+        square[touched] += np.einsum("ij,ij->i", slope, slope)
+        slope *= (RATE / np.sqrt(square[touched]))[:, None]
+        own[touched] -= slope
+
+
+def _packed(*arrays: np.ndarray) -> bytes:
+    return pa.compress(b"".join(array.tobytes() for array in arrays), codec="zstd", asbytes=True)
+
+
+def learn_and_score(features: np.ndarray, classes: np.ndarray, learns: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Train weights on the tokens that ``learns`` marks; return every token's log10 class probability."""
+    weights = np.zeros((KINDS, 1 << SLOT_BITS, CLASSES), np.float32)
+    squares = np.full((KINDS, 1 << SLOT_BITS), CAUTION, np.float32)
+    order = np.random.default_rng(0).permutation(np.flatnonzero(learns))
+    for begin in range(0, len(order), BLOCK_TOKENS):
+        block = order[begin : begin + BLOCK_TOKENS]
+        _follow_gradient(weights, squares, bias, features[:, block], classes[block])
+    chances = np.empty(len(classes))
+    for begin in range(0, len(classes), BLOCK_TOKENS):
+        block = slice(begin, begin + BLOCK_TOKENS)
+        predicted = class_probabilities(weights, bias, features[:, block])
+        chances[block] = np.log10(predicted[np.arange(len(predicted)), classes[block]] + 1e-30)
+    return chances
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -146,42 +211,97 @@ def build_vocabulary(counts: DataFrame, size: int = MAX_VOCABULARY) -> Vocabular
     return Vocabulary(number, np.array([row["n"] for row in frequent], np.int64), total["n"], total["distinct"])
 
 
-def train_weights(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> np.ndarray:
-    """Train on ``texts`` (``doc_id``, ``text``); every text takes part in one round."""
-    spark = texts.sparkSession
-    weights = np.zeros((FEATURES, CLASSES), np.float32)
-    words = spark.sparkContext.broadcast(vocabulary)
-    rows = FEATURES // WEIGHT_BLOCKS
-    for number in range(rounds):
-        start = spark.sparkContext.broadcast(weights)
-
-        def updates(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
-            own, squares, seen = start.value.copy(), np.full(FEATURES, 1e-3, np.float32), np.zeros(FEATURES, np.float32)
-            known = words.value
-            for batch in chunks(batches):
-                stream = TokenStream(utf8_texts(batch), known)
-                for begin in range(0, len(stream.at), BLOCK_TOKENS):
-                    at = stream.at[begin : begin + BLOCK_TOKENS]
-                    _follow_gradient(own, squares, seen, known.class_bias, stream.features(at), known.classes[stream.ids[at]])
-            change = np.concatenate([(own - start.value) * seen[:, None], seen[:, None]], 1)
-            blocks = [pa.compress(part.tobytes(), codec="zstd", asbytes=True) for part in np.split(change, WEIGHT_BLOCKS)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(WEIGHT_BLOCKS), pa.int32()), pa.array(blocks, pa.binary())], ["block", "change"])
-
-        def averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums: dict[int, np.ndarray] = {}
-            for batch in batches:
-                for block, change in zip(batch.column("block").to_pylist(), batch.column("change").to_pylist(), strict=True):
-                    data = pa.decompress(change, rows * (CLASSES + 1) * 4, codec="zstd", asbytes=True)
-                    sums[block] = sums.get(block, 0) + np.frombuffer(data, np.float32).reshape(rows, CLASSES + 1)
-            means = [(total[:, :-1] / np.maximum(total[:, -1:], 1)).astype(np.float32).tobytes() for total in sums.values()]
-            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(means, pa.binary())], ["block", "change"])
-
-        part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number).select("text")
-        changes = part.mapInArrow(updates, "block int, change binary").repartition(WEIGHT_BLOCKS, "block").mapInArrow(averaged, "block int, change binary")
-        for row in changes.collect():
-            weights[row["block"] * rows : (row["block"] + 1) * rows] += np.frombuffer(row["change"], np.float32).reshape(rows, CLASSES)
-        start.unpersist()
-    return weights
+def _deal(batches: Iterator[pa.RecordBatch], known: Vocabulary, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Pack tokens by bucket. Bucket -1 carries one row per text with all that needs no context."""
+    count_logs = np.append(np.log10(known.counts + 1.0), 0)
+    limit = max(known.n_tokens / buckets / 4, 1)
+    for number, batch in enumerate(chunks(batches, max_bytes=DEAL_BYTES)):
+        part = TaskContext.get().partitionId() << PART_BITS | number
+        texts = utf8_texts(batch)
+        stream = TokenStream(texts, known)
+        ids = stream.ids[stream.at]
+        rare = ids == len(known.counts)
+        n_rare = stream.sums(rare).astype(np.int64)
+        words = iter([stream.words[at] for at in stream.at[rare].tolist()])
+        yield _rows(
+            bucket=np.full(len(texts), -1),
+            row=(part << TEXT_BITS) + np.arange(len(texts)),
+            doc_id=batch.column("doc_id"),
+            n_tokens=stream.lengths,
+            n_rare=n_rare,
+            count_logs=stream.sums(count_logs[ids]),
+            share_logs=stream.sums(known.share[ids]),
+            rare=pa.array([b" ".join(islice(words, n)) if n else None for n in n_rare.tolist()], pa.binary()).cast(pa.string()),
+        )
+        doc_ids = batch.column("doc_id").fill_null(0).to_numpy().astype(np.uint64)
+        salts = _hashed(doc_ids ^ np.fromiter(map(crc32, texts), np.uint64, len(texts)), 32)
+        places = stream.meeting_places(known.at_most, limit, salts).astype(np.uint32)
+        order = np.argsort(places, kind="stable")
+        bucket = (places[order].astype(np.uint64) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        learns = batch.column("learn").to_numpy(zero_copy_only=False)[stream.text_of]
+        features = stream.features()[:, order]
+        classes = (known.classes[ids] + LEARNS * learns).astype(np.uint8)[order]
+        text_of = stream.text_of.astype(np.uint32)[order].view(np.uint8).reshape(-1, 4).T
+        bounds = np.concatenate([[0], np.flatnonzero(np.diff(bucket)) + 1, [len(order)]])
+        packed = [_packed(features[:, a:b], text_of[:, a:b], classes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        yield _rows(bucket=bucket[bounds[:-1]], part=np.full(len(packed), part), n=np.diff(bounds), tokens=packed)
+
+
+def _rows(**columns: object) -> pa.RecordBatch:
+    """A batch with the given columns and null in all others."""
+    size = len(columns["bucket"])
+    arrays = [columns[field.name] if field.name in columns else pa.nulls(size, field.type) for field in DEALT]
+    return pa.RecordBatch.from_arrays([a if isinstance(a, pa.Array) else pa.array(a, field.type) for a, field in zip(arrays, DEALT, strict=True)], schema=DEALT)
+
+
+def _score_buckets(batches: Iterator[pa.RecordBatch], bias: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Replace the packed tokens of every bucket by the sums of their log probabilities per text."""
+    texts_first = []
+
+    def requests() -> Iterator[dict]:
+        for batch in batches:
+            dealt = pc.greater_equal(batch.column("bucket"), 0)
+            texts_first.append(batch.filter(pc.invert(dealt)))
+            yield from batch.filter(dealt).select(["bucket", "part", "n", "tokens"]).to_pylist()
+
+    for bucket, group in groupby(requests(), key=lambda request: request["bucket"]):
+        yield from texts_first
+        texts_first.clear()
+        group = list(group)
+        features, text_of, classes = [], [], []
+        for request in group:
+            n = request["n"]
+            data = pa.decompress(request.pop("tokens"), n * (2 * KINDS + 5), codec="zstd", asbytes=True)
+            features.append(np.frombuffer(data, np.uint16, KINDS * n).reshape(KINDS, n))
+            text_of.append(np.frombuffer(data, np.uint8, 4 * n, 2 * KINDS * n).reshape(4, n).T.copy().view(np.uint32).ravel())
+            classes.append(np.frombuffer(data, np.uint8, n, (2 * KINDS + 4) * n))
+        marked = np.concatenate(classes)
+        chances = learn_and_score(np.concatenate(features, 1), marked % LEARNS, marked >= LEARNS, bias)
+        parts = np.split(np.rint(chances / UNIT), np.cumsum([request["n"] for request in group])[:-1])
+        sums = []
+        for texts, logs in zip(text_of, parts, strict=True):
+            total = np.bincount(texts, logs)
+            found = np.flatnonzero(total)
+            sums.append((len(found), _packed(found.astype(np.uint32), total[found].astype(np.int64))))
+        counts, packed = zip(*sums, strict=True)
+        yield _rows(bucket=[bucket] * len(group), part=[request["part"] for request in group], n=counts, tokens=packed)
+    yield from texts_first
+
+
+def _text_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up what the buckets found for every text."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, n, packed in zip(*(batch.column(name).to_pylist() for name in ("part", "n", "tokens")), strict=True):
+            data = pa.decompress(packed, n * 12, codec="zstd", asbytes=True)
+            texts, logs = np.frombuffer(data, np.uint32, n), np.frombuffer(data, np.int64, n, 4 * n)
+            total = totals.get(part, np.zeros(0, np.int64))
+            if n and texts[-1] >= len(total):
+                total = np.append(total, np.zeros(int(texts[-1]) + 1 - len(total), np.int64))
+            total[texts] += logs
+            totals[part] = total
+    for part, total in totals.items():
+        yield pa.RecordBatch.from_arrays([pa.array((part << TEXT_BITS) + np.arange(len(total))), pa.array(total * UNIT)], ["row", "class_logs"])
 
 
 def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -198,40 +318,22 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     ``docs`` are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
-    corpus = rows.where("learn").select("doc_id", "text")
-    counts = stored(count_words(corpus))
+    counts = stored(count_words(rows.where("learn")))
     vocabulary = build_vocabulary(counts)
-    model = docs.sparkSession.sparkContext.broadcast((vocabulary, train_weights(corpus, vocabulary)))
-    outside = len(vocabulary.counts)
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, weights = model.value
-        count_logs = np.append(np.log10(known.counts + 1.0), 0)
-        for batch in chunks(batches):
-            stream = TokenStream(utf8_texts(batch), known)
-            ids = stream.ids[stream.at]
-            chances = np.empty(len(ids))
-            for begin in range(0, len(ids), BLOCK_TOKENS):
-                block = slice(begin, begin + BLOCK_TOKENS)
-                predicted = class_probabilities(weights, known.class_bias, stream.features(stream.at[block]))
-                chances[block] = np.log10(predicted[np.arange(len(predicted)), known.classes[ids[block]]] + 1e-30)
-            rare = ids == outside
-            ends = np.concatenate([[0], np.cumsum(stream.sums(rare))]).astype(np.int32)
-            words = pa.array([stream.words[at] for at in stream.at[rare].tolist()], pa.binary())
-            arrays = [
-                batch.column("doc_id"),
-                pa.array(stream.lengths),
-                pa.array(np.diff(ends).astype(np.int64)),
-                pa.array(stream.sums(count_logs[ids])),
-                pa.array(stream.sums(chances + known.share[ids])),
-                pa.ListArray.from_arrays(pa.array(ends), words),
-            ]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_tokens", "n_rare", "count_logs", "model_logs", "rare"])
-
-    schema = "doc_id long, n_tokens long, n_rare long, count_logs double, model_logs double, rare array<binary>"
-    parts = stored(rows.select("doc_id", "text").mapInArrow(scored, schema).withColumn("row", F.monotonically_increasing_id()))
+    known = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    outside, bias = len(vocabulary.counts), vocabulary.class_bias
+    buckets = math.ceil(rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] / BUCKET_BYTES) or 1
+
+    schema = from_arrow_schema(DEALT)
+    dealt = rows.mapInArrow(lambda batches: _deal(batches, known.value, buckets), schema)
+    # What needs no context needs no meeting place, so it spreads over all partitions.
+    place = F.when(F.col("bucket") >= 0, F.col("bucket")).otherwise(F.pmod(F.xxhash64("row"), F.lit(buckets)).cast("int"))
+    met = dealt.repartition(buckets, place).sortWithinPartitions("bucket", "part")
+    parts = stored(met.mapInArrow(lambda batches: _score_buckets(batches, bias), schema))
+    class_logs = parts.where("bucket >= 0").select("part", "n", "tokens").repartition("part").mapInArrow(_text_sums, "row long, class_logs double")
+    texts = parts.where("bucket < 0")
     rare_logs = (
-        parts.select("row", F.explode("rare").alias("word"))
+        texts.select("row", F.explode(F.split("rare", " ").cast("array<binary>")).alias("word"))
         .join(counts, "word")
         .groupBy("row")
         .agg(F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"), F.count(F.lit(1)).alias("rare_known"))
@@ -240,13 +342,14 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     rare_base = math.log10(n_rare + vocabulary.n_distinct - outside + 1)
     base = math.log10(vocabulary.n_tokens + vocabulary.n_distinct + 1)
     found, rare_known = F.coalesce("rare_logs", F.lit(0.0)), F.coalesce("rare_known", F.lit(0))
-    return parts.drop("rare").join(rare_logs, "row", "left").select(
+    named = texts.select("row", "doc_id", "n_tokens", "n_rare", "count_logs", "share_logs")
+    return named.join(class_logs, "row", "left").join(rare_logs, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_tokens") - F.col("n_rare") + rare_known).alias("n_known"),
         F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
         (F.col("count_logs") + found - F.col("n_tokens") * base).alias("base_score"),
-        (F.col("model_logs") + found - F.col("n_rare") * rare_base).alias("score"),
+        (F.coalesce("class_logs", F.lit(0.0)) + F.col("share_logs") + found - F.col("n_rare") * rare_base).alias("score"),
     )
 
 

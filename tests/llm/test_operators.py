@@ -162,3 +162,9 @@ def test_language_scores(spark):
     held_out = [row for row in found if row.doc_id and row.doc_id > 100 and row.doc_id % 2]
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
     assert language_model.score_texts(table(spark, []), learn).count() == 0
+
+
+def test_contexts_help_to_predict_held_out_documents(spark, data_root):
+    found = language_model.language_scores_job(spark, f"{data_root}/sf0.1").where("held_out")
+    total = found.agg(F.sum("n_tokens").alias("n"), F.sum("score").alias("score"), F.sum("base_score").alias("base")).first()
+    assert (total.score - total.base) / total.n > 0.2
