@@ -9,6 +9,10 @@ Before the shuffle every task settles what it can see alone: when one packed str
 in several of its documents, only the document with the smallest id asks the bucket, and
 the others already know that their windows are repeats. A passage that a third of all
 documents share thus costs one request per task, not one per document.
+
+Strings at the edges of such a passage differ from document to document and would still all
+meet in one bucket. Windows of minimisers that would fill a bucket therefore travel one by
+one, to the bucket of the whole window's hash, where only equal windows meet.
 """
 
 from __future__ import annotations
@@ -23,10 +27,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm.batches import chunks, documents, utf8_texts
+from ordermart.llm.batches import chunks, documents, hash_share, utf8_texts
 
-BUCKET_BYTES = 6 << 20  # text per bucket
+BUCKET_BYTES = 4 << 20  # text per bucket
 REQUEST_BYTES = 8 << 20  # text whose repeats a task settles by itself
+SAMPLE_BYTES = 100 << 10  # text that a full bucket has in the sample that finds frequent minimisers
 GROUP_WORDS = 3  # words per hashed group; single words would make frequent words hot buckets
 POSITION_BITS = 24
 REQUEST = "bucket int, texts binary, n_bytes long, ids binary, marks binary, starts binary"
@@ -84,6 +89,38 @@ def super_kmers(passages: Passages, window: int) -> tuple[np.ndarray, np.ndarray
     return windows[first], windows[last] + window, least[first] >> np.uint64(POSITION_BITS)
 
 
+def one_by_one(
+    passages: Passages, window: int, strings: tuple[np.ndarray, np.ndarray, np.ndarray], frequent: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Super-k-mers with those of ``frequent`` minimisers cut into windows, each with its own hash."""
+    first, end, minimiser = strings
+    cut = np.isin(minimiser, frequent)
+    if not cut.any():
+        return strings
+    count = (end - first - window + 1)[cut]
+    single = np.repeat(first[cut], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    own = _mixed(passages.hashes, window)[single] >> np.uint64(POSITION_BITS)
+    return np.append(first[~cut], single), np.append(end[~cut], single + window), np.append(minimiser[~cut], own)
+
+
+def frequent_minimisers(docs: DataFrame, window: int, bucket_bytes: int) -> np.ndarray:
+    """Minimisers whose super-k-mers would fill a bucket by themselves, judged by a sample.
+    The sample only decides where windows meet, never which of them are repeats."""
+    share = min(1.0, SAMPLE_BYTES / bucket_bytes)
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, max_bytes=REQUEST_BYTES):
+            passages = Passages(utf8_texts(batch), window)
+            first, end, minimiser = super_kmers(passages, window)
+            kinds, at = np.unique(minimiser, return_inverse=True)
+            size = np.bincount(at, passages.offsets[end] - passages.offsets[first], len(kinds)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(kinds.astype(np.int64)), pa.array(size)], ["minimiser", "size"])
+
+    sample = docs.where(hash_share(F.struct("doc_id", "mark")) < share).select("text")
+    sizes = sample.mapInArrow(measured, "minimiser long, size long").groupBy("minimiser").agg(F.sum("size").alias("size"))
+    return np.array([row["minimiser"] for row in sizes.where(F.col("size") >= share * bucket_bytes).collect()], np.uint64)
+
+
 def _hits(ids: np.ndarray, marks: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(ids, pa.int64()), pa.array(marks, pa.int64()), pa.array(first, pa.int32()), pa.array(end, pa.int32())], HIT_NAMES
@@ -98,13 +135,13 @@ def _unpacked(data: bytes, dtype: str, count: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(data, count * np.dtype(dtype).itemsize, codec="zstd", asbytes=True), dtype)
 
 
-def _requests(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _requests(batches: Iterator[pa.RecordBatch], window: int, buckets: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Pack super-k-mers by bucket. Bucket -1 carries repeats that are already settled."""
     for batch in chunks(batches, max_bytes=REQUEST_BYTES):
         batch = batch.take(pa.compute.sort_indices(batch.column("doc_id")))
         ids, marks = batch.column("doc_id").to_numpy(), batch.column("mark").to_numpy()
         passages = Passages(utf8_texts(batch), window)
-        first, end, minimiser = super_kmers(passages, window)
+        first, end, minimiser = one_by_one(passages, window, super_kmers(passages, window), frequent)
         row = passages.text_of[first]
         texts = passages.slices(first, end)
         owner: dict[bytes, int] = {}
@@ -159,15 +196,22 @@ def _shared_windows(requests: list[dict], window: int) -> pa.RecordBatch:
     return _hits(ids[source[begins]], marks[source[begins]], position[begins], position[ends] + window)
 
 
-def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
+def packed_requests(docs: DataFrame, window: int, bucket_bytes: int = BUCKET_BYTES) -> tuple[DataFrame, int]:
+    """The super-k-mers of ``docs``, packed by bucket, and the number of buckets."""
+    total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    buckets = math.ceil(total / bucket_bytes) or 1
+    frequent = frequent_minimisers(docs, window, bucket_bytes) if buckets > 1 else np.zeros(0, np.uint64)
+    return docs.mapInArrow(lambda batches: _requests(batches, window, buckets, frequent), REQUEST), buckets
+
+
+def repeated_spans(docs: DataFrame, window: int, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Word spans (``doc_id``, ``mark``, ``first``, ``end``) of ``docs`` (``doc_id``, ``mark``,
     ``text``) covered by windows that also start in a document with a smaller id."""
-    total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    buckets = math.ceil(total / BUCKET_BYTES) or 1
+    requests, buckets = packed_requests(docs, window, bucket_bytes)
 
     def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        requests = (request for batch in batches for one in range(batch.num_rows) for request in batch.slice(one, 1).to_pylist())
-        for bucket, group in groupby(requests, key=lambda request: request["bucket"]):
+        received = (request for batch in batches for one in range(batch.num_rows) for request in batch.slice(one, 1).to_pylist())
+        for bucket, group in groupby(received, key=lambda request: request["bucket"]):
             if bucket >= 0:
                 yield _shared_windows(list(group), window)
                 continue
@@ -175,7 +219,6 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
                 count = known["n_bytes"]
                 yield _hits(*(_unpacked(known[name], dtype, count) for name, dtype in (("ids", "<i8"), ("marks", "<i8"), ("starts", "<i4"), ("texts", "<i4"))))
 
-    requests = docs.mapInArrow(lambda batches: _requests(batches, window, buckets), REQUEST)
     # Settled repeats need no meeting place, so they spread over all partitions.
     place = F.when(F.col("bucket") >= 0, F.col("bucket")).otherwise(F.pmod(F.xxhash64("ids"), F.lit(buckets)).cast("int"))
     dealt = requests.repartition(buckets, place).sortWithinPartitions("bucket")

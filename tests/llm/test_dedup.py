@@ -6,11 +6,12 @@ from collections import defaultdict
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from ordermart.llm.components import connected_components
 from ordermart.llm.exact_dedup import exact_duplicates
 from ordermart.llm.simhash import links_within, simhash_components
-from ordermart.llm.substring_dedup import remove_repeated_passages
+from ordermart.llm.substring_dedup import packed_requests, remove_repeated_passages, repeated_spans
 from tests.llm.rows import ODD_ROWS, table
 
 
@@ -66,6 +67,19 @@ def test_passages_that_earlier_documents_hold_are_removed(spark):
     assert sorted(found, key=order) == sorted(expected, key=order)
 
 
+def test_a_line_that_all_documents_share_does_not_fill_one_bucket(spark):
+    line = [f"shared{i}" for i in range(20)]
+    rows = [(i, 0, " ".join([f"a{i}x{j}" for j in range(20)] + line + [f"b{i}x{j}" for j in range(20)])) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, mark long, text string")
+    requests, buckets = packed_requests(docs, 13, bucket_bytes=20_000)
+    sizes = [row["size"] for row in requests.where("bucket >= 0").groupBy("bucket").agg(F.sum("n_bytes").alias("size")).collect()]
+    assert buckets > 30 and max(sizes) < 3 * sum(sizes) / buckets
+    covered = defaultdict(set)
+    for row in repeated_spans(docs, 13, bucket_bytes=20_000).collect():
+        covered[row.doc_id].update(range(row.first, row.end))
+    assert covered == {i: set(range(20, 40)) for i in range(1, 2000)}
+
+
 def simple_print(text, size=3):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[at : at + size]) for at in range(max(len(words) - size + 1, 1))] if words else []
