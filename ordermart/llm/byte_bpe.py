@@ -23,7 +23,7 @@ from ordermart.llm.batches import chunks, documents
 
 # How the rank files expect a text to be split before its parts are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WHITE_SPACE = r"[\t-\r \x85\xA0  -     　]"
+WHITE_SPACE = r"[\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
 SAFE_CUT = re.compile(r"[^\W_](?=[ \t\n.,;:!?、。，])")
 PIECE_CHARS = 1 << 16
 RUN_CHARS = 1 << 10
