@@ -10,8 +10,9 @@ hold a share of the terms and add up the differences between all sources.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 from zlib import crc32
 
@@ -25,9 +26,11 @@ from ordermart.llm.batches import chunks, documents, stored, utf8_texts
 
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
-FIRST_LEVEL_BYTES = 6  # each level doubles the length of the prefixes
+FIRST_LEVEL_BYTES = 8
+LEVEL_GROWTH = 3  # how many times longer the prefixes of the next level are
 BITMAP_BITS = 1 << 25
-PENDING_KEYS = 400_000  # a task passes its counts on once it holds this many
+KNOWN_TERMS = 250_000  # a task passes its counts on once it knows this many terms
+PENDING_COUNTS = 1 << 20  # or holds this many counts
 REMEMBERED_BYTES = 64  # longer terms hardly ever repeat
 BUCKET_COUNTS = 500_000  # counts of terms that one task compares at once
 BLOCK_CELLS = 1 << 20  # of these, one for each pair of source and term
@@ -37,9 +40,10 @@ OPEN = b"*"  # follows a prefix that is not a whole term; no term contains it
 TERM_BYTES = bytes(byte if byte >= 0x80 else byte | 0x20 if chr(byte).isalpha() else 0x20 for byte in range(256))
 
 
-def terms_of(text: bytes) -> list[bytes]:
+def terms_of(text: bytes, least_bytes: int = 1) -> list[bytes]:
     """The runs of letters and non-ASCII characters of a UTF-8 text, A-Z in lower case."""
-    return text.translate(TERM_BYTES).split()
+    runs = text.translate(TERM_BYTES)
+    return runs.split() if least_bytes == 1 else re.findall(b"[^ ]{%d,}" % least_bytes, runs)
 
 
 class Bitmap:
@@ -58,80 +62,101 @@ class Bitmap:
         return bits is not None and bool(bits[position >> 3] >> (position & 7) & 1)
 
 
-class LevelKeys(dict):
-    """What a term counts as at one level: itself, its prefix, or nothing (None)."""
+@dataclass
+class Level:
+    """One level of the search: whole terms up to ``size`` bytes, and the prefixes of longer ones."""
 
-    def __init__(self, lang: bytes, size: int, alive: Bitmap | None) -> None:
-        self.lang, self.size, self.alive = lang + b"\0", size, alive
-
-    def __missing__(self, term: bytes) -> bytes | None:
-        shorter = self.size // 2
-        if self.alive is not None and (len(term) <= shorter or self.lang + term[:shorter] + OPEN not in self.alive):
-            key = None
-        else:
-            key = term if len(term) <= self.size else term[: self.size] + OPEN
-        if len(term) <= REMEMBERED_BYTES:
-            self[term] = key
-        return key
+    size: int
+    alive: Bitmap | None = None  # prefixes of the level before that go on; None at the first level
 
+    @property
+    def shorter(self) -> int:
+        """The size that the level before has dealt with."""
+        return self.size // LEVEL_GROWTH if self.alive else 0
 
-class KeptKeys(dict):
-    """Terms that may be kept, as themselves; all others as None."""
+    def key(self, lang: bytes, term: bytes) -> bytes | None:
+        """What ``term`` counts as: itself, its prefix, or nothing."""
+        if self.alive and lang + b"\0" + term[: self.shorter] + OPEN not in self.alive:
+            return None
+        return term if len(term) <= self.size else term[: self.size] + OPEN
 
-    def __init__(self, lang: bytes, kept: Bitmap) -> None:
-        self.lang, self.kept = lang + b"\0", kept
 
-    def __missing__(self, term: bytes) -> bytes | None:
-        key = term if self.lang + term in self.kept else None
-        if len(term) <= REMEMBERED_BYTES:
-            self[term] = key
-        return key
+class KeyNumbers(dict):
+    """Numbers for the keys of one language's terms, looked up by term; -1 where there is none."""
 
+    def __init__(self, lang: str, level: Level) -> None:
+        self.lang, self.level, self.numbers = lang.encode(), level, {}
 
-def _counted(batches: Iterator[pa.RecordBatch], keys_for: Callable[[bytes], dict], once: bool) -> Iterator[pa.RecordBatch]:
-    """``lang``, ``source``, ``key``, ``n``: how often keys occur in this task's texts, or in how many of them."""
-    counts: dict[tuple[str, str], Counter] = defaultdict(Counter)
-    keys: dict[str, dict] = {}
-
-    def rows() -> pa.RecordBatch:
-        found = [(*group, key, n) for group, counter in counts.items() for key, n in counter.items() if key is not None]
-        columns = zip(*found, strict=True) if found else [[]] * 4
-        types = (pa.string(), pa.string(), pa.binary(), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["lang", "source", "key", "n"])
+    def __missing__(self, term: bytes) -> int:
+        key = self.level.key(self.lang, term)
+        number = -1 if key is None else self.numbers.setdefault(key, len(self.numbers))
+        if len(term) <= REMEMBERED_BYTES:
+            self[term] = number
+        return number
+
+
+def _summed(codes: np.ndarray, docs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each code once, with the sums of its values."""
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    starts = np.flatnonzero(np.diff(codes, prepend=-1))
+    return (codes[starts], *(np.add.reduceat(values[order], starts) if len(starts) else values for values in (docs, n)))
+
+
+def _counted(batches: Iterator[pa.RecordBatch], level: Level) -> Iterator[pa.RecordBatch]:
+    """How many of this task's texts hold each key of the level, and how often, per language and source."""
+    numbers: dict[str, KeyNumbers] = {}
+    groups: dict[tuple[str, str], int] = {}
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def rows() -> Iterator[pa.RecordBatch]:
+        """Everything counted so far, which is then forgotten."""
+        codes, docs, n = _summed(*(np.concatenate(part) for part in zip(*held, strict=True)))
+        keys = {lang: pa.array(list(known.numbers), pa.binary()) for lang, known in numbers.items()}
+        bounds = np.searchsorted(codes, np.arange(len(groups) + 1) << 32)
+        for (lang, source), begin, end in zip(groups, bounds, bounds[1:], strict=False):
+            labels = [pa.repeat(pa.scalar(label, pa.string()), end - begin) for label in (lang, source)]
+            found = keys[lang].take(pa.array(codes[begin:end] & 0xFFFFFFFF))
+            yield pa.RecordBatch.from_arrays([*labels, found, pa.array(docs[begin:end]), pa.array(n[begin:end])], ["lang", "source", "key", "docs", "n"])
+        for state in (numbers, groups, held):
+            state.clear()
 
     for batch in chunks(batches):
-        langs, sources = batch.column("lang").to_pylist(), batch.column("source").to_pylist()
-        for lang, source, text in zip(langs, sources, utf8_texts(batch), strict=True):
-            if lang not in keys:
-                keys[lang] = keys_for(lang.encode())
-            of, terms = keys[lang].__getitem__, terms_of(text)
-            counts[lang, source].update(set(map(of, set(terms))) if once else map(of, terms))
-        if sum(map(len, keys.values())) > PENDING_KEYS:
-            keys.clear()
-        if sum(map(len, counts.values())) > PENDING_KEYS:
-            yield rows()
-            counts.clear()
-    yield rows()
-
-
-def count_keys(docs: DataFrame, keys_for: Callable[[bytes], dict], once: bool) -> DataFrame:
-    return docs.mapInArrow(lambda batches: _counted(batches, keys_for, once), "lang string, source string, key binary, n long")
-
-
-def kept_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, first_bytes: int = FIRST_LEVEL_BYTES) -> DataFrame:
-    """``lang``, ``key``: the terms that at least ``min_documents`` rows of a language hold."""
-    levels, size, alive = [], first_bytes, None
-    texts = docs.select("lang", F.lit("").alias("source"), "text")
+        labels = list(zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), strict=True))
+        found = []
+        for (lang, _), text in zip(labels, utf8_texts(batch), strict=True):
+            if lang not in numbers:
+                numbers[lang] = KeyNumbers(lang, level)
+            found.append(np.fromiter(map(numbers[lang].__getitem__, terms_of(text, level.shorter + 1)), np.int64))
+        keys, text_of = np.concatenate(found), np.repeat(np.arange(len(found)), [len(terms) for terms in found])
+        in_text = np.sort(text_of[keys >= 0] << 32 | keys[keys >= 0])
+        starts = np.flatnonzero(np.diff(in_text, prepend=-1))
+        group_of = np.array([groups.setdefault(label, len(groups)) for label in labels])
+        codes = group_of[in_text[starts] >> 32] << 32 | in_text[starts] & 0xFFFFFFFF
+        held.append(_summed(codes, np.ones_like(codes), np.diff(starts, append=len(in_text))))
+        if sum(map(len, numbers.values())) > KNOWN_TERMS or sum(len(codes) for codes, _, _ in held) > PENDING_COUNTS:
+            yield from rows()
+    if held:
+        yield from rows()
+
+
+def kept_term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, first_bytes: int = FIRST_LEVEL_BYTES) -> DataFrame:
+    """``lang``, ``source``, ``key``, ``n``: how often each source has the terms that at least
+    ``min_documents`` rows of its language hold."""
+    context, found, level = docs.sparkSession.sparkContext, [], Level(first_bytes)
+    in_lang = Window.partitionBy("lang", "key")
     while True:
-        shared = docs.sparkSession.sparkContext.broadcast(alive)
-        counts = count_keys(texts, lambda lang, size=size, shared=shared: LevelKeys(lang, size, shared.value), once=True)
-        level = stored(counts.groupBy("lang", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents))
+        shared = context.broadcast(level)
+        counts = docs.mapInArrow(lambda batches, shared=shared: _counted(batches, shared.value), "lang string, source string, key binary, docs long, n long")
+        # Tasks have added up their own counts, so all rows of a term can meet at once.
+        sums = counts.repartition("lang", "key").groupBy("lang", "key", "source").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+        frequent = stored(sums.withColumn("docs", F.sum("docs").over(in_lang)).where(F.col("docs") >= min_documents).drop("docs"))
         is_open = F.endswith("key", F.lit(OPEN))
-        levels.append(level.where(~is_open).select("lang", "key"))
-        alive = Bitmap(level.where(is_open))
+        found.append(frequent.where(~is_open))
+        alive = Bitmap(frequent.where(is_open))
         if not alive.parts:
-            return reduce(DataFrame.unionAll, levels)
-        size *= 2
+            return reduce(DataFrame.unionByName, found)
+        level = Level(level.size * LEVEL_GROWTH, alive)
 
 
 def scaled_share(counts: np.ndarray, total: np.ndarray | int) -> np.ndarray:
@@ -208,14 +233,11 @@ def source_divergence(
     A task holds the squared number of a language's sources, as the result itself does.
     """
     texts = docs.select(*[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("lang", "source", "text")])
-    kept = stored(kept_terms(texts, min_documents, first_bytes))
-    shared = docs.sparkSession.sparkContext.broadcast(Bitmap(kept))
-    found = count_keys(texts, lambda lang: KeptKeys(lang, shared.value), once=False)
-    counts = stored(found.groupBy("lang", "source", "key").agg(F.sum("n").alias("n")).join(kept, ["lang", "key"], "left_semi"))
+    counts = kept_term_counts(texts, min_documents, first_bytes)
     buckets = counts.count() // BUCKET_COUNTS + 1
 
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("n"))
-    sizes = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("n_terms"))
+    sizes = counts.select("lang", "key").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("n_terms"))
     groups = texts.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(sizes, "lang", "left").fillna(0, ["n", "n_terms"])
     everywhere = groups.select("lang", "source", F.lit(None).cast("binary").alias("key"), "n", "n_terms", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"))
     dealt = counts.select("lang", "source", "key", "n", F.lit(0).cast("long").alias("n_terms"), F.pmod(F.xxhash64("key"), F.lit(buckets)).cast("int").alias("bucket"))
