@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,3 +48,9 @@ def header_name(c: Column) -> Column:
     """
     underscored = F.regexp_replace(c, "[^A-Za-z0-9]+", "_")
     return F.lower(F.regexp_replace(underscored, "^_+|_+$", ""))
+
+
+def header_name_py(name: str) -> str:
+    """Snake-case name of one header field, for DataFrame column names (same rule as
+    :func:`header_name`)."""
+    return re.sub(r"^_+|_+$", "", re.sub(r"[^A-Za-z0-9]+", "_", name)).lower()
