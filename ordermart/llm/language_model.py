@@ -31,7 +31,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ordermart.llm.batches import chunks, documents, stored, utf8_texts
+from ordermart.llm.batches import chunks, documents, shared_dir, utf8_texts
+from ordermart.sources.warehouse import materialize
 
 END = b"\n"  # closes every text; no word can contain it
 CONTEXT = 3
@@ -39,7 +40,7 @@ KINDS = 4  # kinds of context features, each with slots of its own
 SLOT_BITS = 16
 CLASSES = 64
 OWN_CLASS = 40  # this many of the most frequent tokens are classes of their own
-MAX_VOCABULARY = 50_000
+MAX_VOCABULARY = 200_000
 BLOCK_TOKENS = 16384
 BUCKET_BYTES = 6 << 20  # text per bucket
 DEAL_BYTES = 4 << 20  # text whose tokens a task deals out at once
@@ -114,10 +115,9 @@ class TokenStream:
         """Add up one value per token within each text."""
         return np.bincount(self.text_of, values, len(self.lengths))
 
-    def features(self) -> np.ndarray:
-        """The slots of every token's context features, one row per kind."""
-        one, two, three = (self.hashes[self.at - back] for back in (1, 2, 3))
-        return np.stack([_hashed(key, SLOT_BITS) for key in (one, two, one << np.uint64(32) | two, one << np.uint64(32) | three)]).astype(np.uint16)
+    def contexts(self) -> np.ndarray:
+        """Short hashes of the words before every token, the nearest first."""
+        return np.stack([_hashed(self.hashes[self.at - back], SLOT_BITS) for back in range(1, CONTEXT + 1)]).astype(np.uint16)
 
     def meeting_places(self, at_most: np.ndarray, limit: float, salts: np.ndarray) -> np.ndarray:
         """A 32-bit hash of every token's context, of as few words as keep the tokens that
@@ -135,6 +135,13 @@ def _hashed(keys: np.ndarray, bits: int, seed: int = 0) -> np.ndarray:
     return ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - bits)
 
 
+def context_features(contexts: np.ndarray) -> np.ndarray:
+    """The slots of every token's context features, one row per kind."""
+    one, two, three = contexts.astype(np.uint64)
+    pairs = [_hashed(one << np.uint64(32) | other, SLOT_BITS, seed) for seed, other in enumerate((two, three))]
+    return np.stack([one, two, *pairs]).astype(np.uint16)
+
+
 def class_probabilities(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
     logits = weights[0].take(features[0], axis=0)
     for own, row in zip(weights[1:], features[1:], strict=True):
@@ -239,11 +246,11 @@ def _deal(batches: Iterator[pa.RecordBatch], known: Vocabulary, buckets: int) ->
         order = np.argsort(places, kind="stable")
         bucket = (places[order].astype(np.uint64) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
         learns = batch.column("learn").to_numpy(zero_copy_only=False)[stream.text_of]
-        features = stream.features()[:, order]
+        contexts = stream.contexts()[:, order]
         classes = (known.classes[ids] + LEARNS * learns).astype(np.uint8)[order]
         text_of = stream.text_of.astype(np.uint32)[order].view(np.uint8).reshape(-1, 4).T
         bounds = np.concatenate([[0], np.flatnonzero(np.diff(bucket)) + 1, [len(order)]])
-        packed = [_packed(features[:, a:b], text_of[:, a:b], classes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        packed = [_packed(contexts[:, a:b], text_of[:, a:b], classes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         yield _rows(bucket=bucket[bounds[:-1]], part=np.full(len(packed), part), n=np.diff(bounds), tokens=packed)
 
 
@@ -268,15 +275,15 @@ def _score_buckets(batches: Iterator[pa.RecordBatch], bias: np.ndarray) -> Itera
         yield from texts_first
         texts_first.clear()
         group = list(group)
-        features, text_of, classes = [], [], []
+        contexts, text_of, classes = [], [], []
         for request in group:
             n = request["n"]
-            data = pa.decompress(request.pop("tokens"), n * (2 * KINDS + 5), codec="zstd", asbytes=True)
-            features.append(np.frombuffer(data, np.uint16, KINDS * n).reshape(KINDS, n))
-            text_of.append(np.frombuffer(data, np.uint8, 4 * n, 2 * KINDS * n).reshape(4, n).T.copy().view(np.uint32).ravel())
-            classes.append(np.frombuffer(data, np.uint8, n, (2 * KINDS + 4) * n))
+            data = pa.decompress(request.pop("tokens"), n * (2 * CONTEXT + 5), codec="zstd", asbytes=True)
+            contexts.append(np.frombuffer(data, np.uint16, CONTEXT * n).reshape(CONTEXT, n))
+            text_of.append(np.frombuffer(data, np.uint8, 4 * n, 2 * CONTEXT * n).reshape(4, n).T.copy().view(np.uint32).ravel())
+            classes.append(np.frombuffer(data, np.uint8, n, (2 * CONTEXT + 4) * n))
         marked = np.concatenate(classes)
-        chances = learn_and_score(np.concatenate(features, 1), marked % LEARNS, marked >= LEARNS, bias)
+        chances = learn_and_score(context_features(np.concatenate(contexts, 1)), marked % LEARNS, marked >= LEARNS, bias)
         parts = np.split(np.rint(chances / UNIT), np.cumsum([request["n"] for request in group])[:-1])
         sums = []
         for texts, logs in zip(text_of, parts, strict=True):
@@ -318,7 +325,8 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     ``docs`` are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
-    counts = stored(count_words(rows.where("learn")))
+    folder = shared_dir(docs.sparkSession)  # as Parquet, these tables take far less room than in a checkpoint
+    counts = materialize(count_words(rows.where("learn")), f"{folder}/counts")
     vocabulary = build_vocabulary(counts)
     known = docs.sparkSession.sparkContext.broadcast(vocabulary)
     outside, bias = len(vocabulary.counts), vocabulary.class_bias
@@ -329,7 +337,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     # What needs no context needs no meeting place, so it spreads over all partitions.
     place = F.when(F.col("bucket") >= 0, F.col("bucket")).otherwise(F.pmod(F.xxhash64("row"), F.lit(buckets)).cast("int"))
     met = dealt.repartition(buckets, place).sortWithinPartitions("bucket", "part")
-    parts = stored(met.mapInArrow(lambda batches: _score_buckets(batches, bias), schema))
+    parts = materialize(met.mapInArrow(lambda batches: _score_buckets(batches, bias), schema), f"{folder}/parts")
     class_logs = parts.where("bucket >= 0").select("part", "n", "tokens").repartition("part").mapInArrow(_text_sums, "row long, class_logs double")
     texts = parts.where("bucket < 0")
     rare_logs = (
