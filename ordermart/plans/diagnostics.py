@@ -23,7 +23,7 @@ from ordermart.plans.extract import (
     clean_cells, clean_orders, data_lines, extract_inputs, lines_of_accepted_files,
 )
 from ordermart.plans.headers import validate_file_headers
-from ordermart.plans.star import customer_keys, default_run_ts, dim_product, dim_ship_mode, member_markers, resolve_keys, staging_of
+from ordermart.plans.star import customer_keys, default_run_ts, dim_product, dim_ship_mode, staging_of, with_key_markers
 from ordermart.schemas import GEO_COLUMNS, ORDER_LINE_COLUMNS, MONEY_SUM_TYPE
 
 _DATA_COLUMNS = [c for c in ORDER_LINE_COLUMNS if c != "row_id"]
@@ -264,7 +264,7 @@ def geo_natural_key() -> Column:
 
 def fact_key_lookup(stg: DataFrame) -> DataFrame:
     """Natural values whose dimension key did not resolve, with the number of staging lines."""
-    resolved = resolve_keys(stg, *member_markers(stg))
+    resolved = with_key_markers(stg)
     parts = [
         ("customer", F.col("customer_id"), "customer_key"),
         ("product", F.col("product_id"), "product_key"),

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,26 +135,32 @@ def star_fact_lines(stg: DataFrame, run_ts) -> DataFrame:
     return fact_lines(stg, customer_keys(stg), dim_product(stg, run_ts), dim_geo(stg, run_ts), dim_ship_mode(stg, run_ts), run_ts)
 
 
-def member_markers(stg: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """The four dimensions' member sets, each with a key column of 1 instead of a number.
+def with_key_markers(stg: DataFrame) -> DataFrame:
+    """Staging lines with each dimension key 1 where it resolves and NULL where it does not.
 
-    Joined like the dimensions, they give the fact's key pattern (set or NULL) without
-    numbering anything: no range shuffle, no checkpoint.
+    The dimensions hold every member of these same lines, so a key resolves exactly when its
+    natural values are there. Only places known both without a postal code and with a blank one
+    need a look at other lines: the lookup finds two members, and such a line counts twice.
     """
-    marker = F.lit(1).cast("bigint")
-    customers = stg.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct().withColumn("customer_key", marker)
-    products = stg.filter(F.col("product_id").isNotNull()).select("product_id").distinct().withColumn("product_key", marker)
-    geos = tuple_members(stg, GEO_COLUMNS).withColumn("geo_key", marker)
-    modes = stg.filter(F.col("ship_mode").isNotNull()).select("ship_mode").distinct().withColumn("ship_mode_key", marker)
-    return customers, products, geos, modes
+    place = [c for c in GEO_COLUMNS if c != "postal_code"]
+    blank = F.coalesce("postal_code", F.lit("")) == ""
+    found = {
+        "customer_key": F.col("customer_id").isNotNull(),
+        "product_key": F.col("product_id").isNotNull(),
+        "geo_key": reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in place]),
+        "ship_mode_key": F.col("ship_mode").isNotNull(),
+    }
+    kinds = stg.where(blank & found["geo_key"]).groupBy(*place).agg(F.bool_or(F.col("postal_code").isNull()).alias("_null"), F.bool_or(F.col("postal_code") == "").alias("_blank"))
+    twice = kinds.where("_null and _blank").select(*place, F.lit("").alias("_code"), F.lit(2).alias("_members"))
+    marked = stg.withColumns({key: F.when(there, F.lit(1).cast("bigint")) for key, there in found.items()} | {"_code": F.coalesce("postal_code", F.lit(""))})
+    members = F.explode(F.sequence(F.lit(1), F.coalesce("_members", F.lit(1))))
+    return marked.join(twice, [*place, "_code"], "left").withColumn("_member", members).drop("_code", "_members", "_member")
 
 
 def key_resolution_lines(stg: DataFrame, run_ts) -> DataFrame:
-    """Fact-shaped rows for checks that only ask whether each dimension key resolves:
-    the fact's own lookups (same natural keys, same NULL rules) against
-    :func:`member_markers`, so a key column is 1 where the fact's key is set and NULL
-    where it is NULL."""
-    return fact_lines(stg, *member_markers(stg), run_ts)
+    """Fact-shaped rows for checks that only ask whether each dimension key resolves: a key
+    column is 1 where the fact's key is set and NULL where it is NULL."""
+    return with_key_markers(stg).withColumn("loaded_at", run_timestamp(run_ts)).select(*[c for c in FACT_COLUMNS if c != "sales_key"])
 
 
 def staging_of(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ordermart.plans import analytics, diagnostics
+from ordermart.plans import analytics, baskets, diagnostics
 from tests.support import assert_same_rows
 
 CASES = [
@@ -23,6 +23,7 @@ CASES = [
     (analytics.discount_margin_trend_job, analytics.DISCOUNT_MARGIN_TREND_SQL, False),
     (analytics.customer_churn_by_segment_job, analytics.CUSTOMER_CHURN_SQL, False),
     (analytics.open_lines_by_day_job, analytics.OPEN_LINES_BY_DAY_SQL, False),
+    (baskets.product_pairs_in_orders_job, baskets.PRODUCT_PAIRS_SQL, False),
     (diagnostics.correction_impact_job, diagnostics.CORRECTION_IMPACT_SQL, False),
     (diagnostics.duplicate_row_ids_job, diagnostics.REPEATED_ROW_IDS_SQL, False),
     (diagnostics.non_data_lines_job, diagnostics.NON_DATA_LINES_SQL, False),
