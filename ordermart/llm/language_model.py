@@ -42,6 +42,8 @@ CLASSES = 64
 OWN_CLASS = 40  # this many of the most frequent tokens are classes of their own
 MAX_VOCABULARY = 200_000
 BLOCK_TOKENS = 16384
+CACHED_TOKENS = 1024  # of these, the chances of all classes fit a processor's cache
+SMALL_GROUP = 12  # tokens of a block that share a feature
 BUCKET_BYTES = 6 << 20  # text per bucket
 DEAL_BYTES = 4 << 20  # text whose tokens a task deals out at once
 LEARNS = 128  # marks the class of a token that the model learns from
@@ -142,26 +144,50 @@ def context_features(contexts: np.ndarray) -> np.ndarray:
     return np.stack([one, two, *pairs]).astype(np.uint16)
 
 
-def class_probabilities(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    logits = weights[0].take(features[0], axis=0)
-    for own, row in zip(weights[1:], features[1:], strict=True):
-        logits += own.take(row, axis=0)
-    logits += bias
-    logits -= logits.max(axis=1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
-    return logits
+def class_odds(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every token the odds of all classes, and their sum."""
+    odds, ones = np.empty((features.shape[1], CLASSES), np.float32), np.ones(CLASSES, np.float32)
+    sums = np.empty((len(odds), 1), np.float32)
+    for begin in range(0, len(odds), CACHED_TOKENS):
+        part = slice(begin, begin + CACHED_TOKENS)
+        logits = odds[part]
+        np.add(weights[0].take(features[0, part], axis=0), bias, out=logits)
+        for own, row in zip(weights[1:], features[1:, part], strict=True):
+            logits += own.take(row, axis=0)
+        logits -= logits.max(axis=1, keepdims=True)
+        np.exp(logits, out=logits)
+        sums[part, 0] = logits @ ones
+    return odds, sums
+
+
+def _group_sums(rows: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of ``rows``, taken in ``order``, over the groups that begin at ``starts``.
+
+    Most groups are small: their first rows are added at once, then their second ones, and so
+    on. Each large group is one product with a vector of ones.
+    """
+    sizes = np.diff(starts, append=len(order))
+    sums = rows.take(order[starts], axis=0)
+    small = np.where(sizes <= SMALL_GROUP, sizes, 0)
+    for place in range(1, SMALL_GROUP):
+        longer = np.flatnonzero(small > place)
+        sums[longer] += rows.take(order[starts[longer] + place], axis=0)
+    for group in np.flatnonzero(sizes > SMALL_GROUP).tolist():
+        members = order[starts[group] : starts[group] + sizes[group]]
+        sums[group] = np.ones(len(members), rows.dtype) @ rows.take(members, axis=0)
+    return sums
 
 
 def _follow_gradient(weights: np.ndarray, squares: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
     """One update of the weights, in place, from a block of tokens."""
-    error = class_probabilities(weights, bias, features)
+    error, sums = class_odds(weights, bias, features)
+    error /= sums
     error[np.arange(len(classes)), classes] -= 1
     for own, square, row in zip(weights, squares, features, strict=True):
         order = np.argsort(row, kind="stable")  # a radix sort for 16 bits
         ordered = row[order]
         starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-        slope = np.add.reduceat(error.take(order, axis=0), starts, axis=0)
+        slope = _group_sums(error, order, starts)
         touched = ordered[starts]
         square[touched] += np.einsum("ij,ij->i", slope, slope)
         slope *= (RATE / np.sqrt(square[touched]))[:, None]
@@ -183,8 +209,8 @@ def learn_and_score(features: np.ndarray, classes: np.ndarray, learns: np.ndarra
     chances = np.empty(len(classes))
     for begin in range(0, len(classes), BLOCK_TOKENS):
         block = slice(begin, begin + BLOCK_TOKENS)
-        predicted = class_probabilities(weights, bias, features[:, block])
-        chances[block] = np.log10(predicted[np.arange(len(predicted)), classes[block]] + 1e-30)
+        odds, sums = class_odds(weights, bias, features[:, block])
+        chances[block] = np.log10(odds[np.arange(len(odds)), classes[block]] / sums[:, 0] + 1e-30)
     return chances
 
 
