@@ -1,10 +1,11 @@
 """Warehouse layout: versioned Parquet tables under a root folder.
 
-Every write of a table goes to a new folder. A small pointer file names the current
-version of each table and is replaced in one step, so a set of tables is published
-together or not at all, and a failed write leaves the current versions readable. A table
+Every write of a table goes to a new folder. A small file names the current version of each
+table. Publishing adds the next such file, numbered and never overwritten, so a set of tables
+is published together or not at all, a failed write leaves the current versions readable, and
+jobs that publish at the same time keep each other's tables. A table
 that grows by appends has several current folders, which are read as one.
-Versions that the pointer no longer names stay until :func:`unused_versions` are deleted.
+Versions that the latest file no longer names stay until :func:`unused_versions` are deleted.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import json
 import uuid
 from collections.abc import Callable, Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 Version = str | list[str]  # one folder below the root, or several after appends
@@ -81,6 +83,10 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} exists and is not a table written by Spark; refusing to replace it")
 
 
+def _moved(fs, source, target) -> bool:
+    return fs.rename(source, target)
+
+
 def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Let ``write`` fill a new folder beside ``path``, then put it in the place of ``path``.
 
@@ -93,24 +99,33 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None])
     try:
         write(fresh)
         fs, target = _fs_path(spark, path)
-        if fs.exists(target) and not fs.rename(target, _fs_path(spark, f"{path.rstrip('/')}.replaced-{run}")[1]):
+        aside = _fs_path(spark, f"{path.rstrip('/')}.replaced-{run}")[1]
+        replaces = fs.exists(target)
+        if replaces and not fs.rename(target, aside):
             raise OSError(f"cannot set {path} aside")
-        if not fs.rename(_fs_path(spark, fresh)[1], target):
+        if not _moved(fs, _fs_path(spark, fresh)[1], target):
+            if replaces:
+                fs.rename(aside, target)
             raise OSError(f"cannot move the new output to {path}")
     except BaseException:
         remove_dir(spark, fresh)
         raise
 
 
-def _pointer(root: str) -> str:
-    return f"{root.rstrip('/')}/_current.json"
+def _published(spark: SparkSession, root: str) -> int:
+    """The number of the latest file that names the current versions; 0 if there is none."""
+    fs, pattern = _fs_path(spark, _publication(root, "*"))
+    return max((int(status.getPath().getName().partition(".")[0]) for status in fs.globStatus(pattern) or []), default=0)
 
 
-def current_versions(spark: SparkSession, root: str) -> dict[str, Version]:
-    """Folders of each table's current version, relative to ``root``."""
-    fs, path = _fs_path(spark, _pointer(root))
-    if not fs.exists(path):
+def _publication(root: str, number: int | str) -> str:
+    return f"{root.rstrip('/')}/_published/{number}.json"
+
+
+def _read_publication(spark: SparkSession, root: str, number: int) -> dict[str, Version]:
+    if not number:
         return {}
+    fs, path = _fs_path(spark, _publication(root, number))
     stream = fs.open(path)
     try:
         return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
@@ -118,6 +133,11 @@ def current_versions(spark: SparkSession, root: str) -> dict[str, Version]:
         stream.close()
 
 
+def current_versions(spark: SparkSession, root: str) -> dict[str, Version]:
+    """Folders of each table's current version, relative to ``root``."""
+    return _read_publication(spark, root, _published(spark, root))
+
+
 def write_version(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of table ``name`` and return it; readers do not see it yet."""
     version = f"_versions/{name}/{uuid.uuid4().hex}"
@@ -131,18 +151,27 @@ def write_version(df: DataFrame, root: str, name: str, partition_by: list[str] |
 
 
 def publish_versions(spark: SparkSession, root: str, versions: Mapping[str, Version]) -> None:
-    """Make ``versions`` (table name to version) current, all in one step."""
+    """Make ``versions`` (table name to version) current, all in one step.
+
+    When another job publishes first, its tables are taken over and the next number is tried.
+    """
     jvm = spark.sparkContext._jvm
-    fs, fresh = _fs_path(spark, f"{_pointer(root)}.{uuid.uuid4().hex}")
-    out = fs.create(fresh)
-    out.write(bytearray(json.dumps(current_versions(spark, root) | versions, indent=1).encode()))
-    out.close()
-    rename = jvm.org.apache.hadoop.fs.Options.Rename
-    options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE
-    target = fs.makeQualified(_fs_path(spark, _pointer(root))[1])
-    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    files.rename(fs.makeQualified(fresh), target, options)
+    no_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    while True:
+        number = _published(spark, root)
+        fs, fresh = _fs_path(spark, f"{root.rstrip('/')}/_published/new-{uuid.uuid4().hex}")
+        out = fs.create(fresh)
+        out.write(bytearray(json.dumps(_read_publication(spark, root, number) | versions, indent=1).encode()))
+        out.close()
+        target = fs.makeQualified(_fs_path(spark, _publication(root, number + 1))[1])
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+        try:
+            files.rename(fs.makeQualified(fresh), target, no_options)  # never overwrites
+            return
+        except Py4JJavaError as error:
+            fs.delete(fresh, False)
+            if not fs.exists(target):
+                raise error
 
 
 def discard_versions(spark: SparkSession, root: str, versions: dict[str, str]) -> None:
