@@ -3,8 +3,8 @@
 Order of the steps: header check per file, strip white space and missing-value
 tokens in every cell, parse ids, dates and amounts, drop non-data lines (row id not
 a whole number), then keep the first line per parsed row id by
-(source_file, line_no). The whole chain is one lazy plan with one shuffle for the
-de-duplication.
+(source_file, line_no). Repeated row ids are counted first, from the row ids alone; the
+chain itself then is one lazy plan that shuffles no lines while repeats are few.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from ordermart.functions.parsing import (
     amount_from_wide, parse_date, strict_cast, whole_from_wide, wide_number, wide_plain_decimal,
 )
 from ordermart.functions.text import blank_to_null, strip_unicode_space
-from ordermart.operators.dedupe import keep_first_per_key
+from ordermart.operators.dedupe import drop_later_repeats
 from ordermart.plans.headers import accepted_files
 from ordermart.schemas import ORDER_LINE_COLUMNS, STAGING_SCHEMA, TEXT_COLUMNS
 from ordermart.sources.tables import read_extract_files, read_extract_lines
@@ -96,11 +96,10 @@ def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def first_data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Cleaned data lines of accepted files, one per row id: the first by (source_file, line_no)."""
-    # Only the row id is parsed before repeats go; the shuffle by row id then also spreads
-    # the cleaning of the other columns.
+    # Only the row id is parsed before repeats go.
     text = lines_of_accepted_files(lines, files).withColumn("_id", blank_to_null(strip_unicode_space(F.col("row_id"))))
-    keyed = text.withColumn("_id", whole_from_wide(wide_number(F.col("_id")), "bigint")).filter(F.col("_id").isNotNull())
-    kept = keep_first_per_key(keyed, ["_id"], ["source_file", "line_no"])
+    keyed = text.withColumn("_id", whole_from_wide(wide_number(F.col("_id")), "bigint"))
+    kept = drop_later_repeats(keyed, "_id", ["source_file", "line_no"])
     return clean_cells(kept).select(*CLEAN_COLUMNS, "line_no")
 
 

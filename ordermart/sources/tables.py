@@ -18,9 +18,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """``table`` in at least as many partitions as the session runs tasks at once. Cleaning costs far
+    more than moving the few rows of a table that a plain scan reads in fewer tasks."""
+    tasks = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(tasks) if table.rdd.getNumPartitions() < tasks else table
+
+
 def read_extract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw extract lines, one row per (source_file, line_no), every cell as text."""
-    return read_table(spark, tables_dir, "order_extract")
+    return spread(read_table(spark, tables_dir, "order_extract"))
 
 
 def read_extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from ordermart.functions.money import discount_bucket, discount_bucket_rank, exa
 from ordermart.functions.parsing import parse_date, parse_plain_decimal, parse_whole_number
 from ordermart.functions.text import clean_text, header_name
 from ordermart.operators.constraints import foreign_key_violations, not_null_violations, unique_violations
-from ordermart.operators.dedupe import keep_first_per_key
+from ordermart.operators.dedupe import drop_later_repeats, keep_first_per_key
 from ordermart.operators.keys import assign_dense_keys
 from ordermart.plans.extract import conform_to_staging_types
 from ordermart.plans.headers import validate_file_headers
@@ -36,6 +36,17 @@ def test_keep_first_per_key_takes_least_order(spark):
     assert got == {1: "first", 2: "only", None: "y"}
 
 
+@pytest.mark.parametrize("broadcast_keys", [1000, 2])
+def test_later_repeats_go_wherever_they_are(spark, broadcast_keys):
+    rows = [(i % 90, f"f{i % 7}", i, f"v{i}") for i in range(100)] + [(5, "f9", 1000 + i, "hot") for i in range(50)] + [(None, "f1", 2000 + i, "no key") for i in range(9)]
+    df = spark.createDataFrame(rows, "id long, f string, line long, v string").repartition(5)
+    expected = {key: min(row[1:] for row in rows if row[0] == key) for key, *_ in rows if key is not None}
+    kept = drop_later_repeats(df, "id", ["f", "line"], broadcast_keys)
+    assert sorted(tuple(row) for row in kept.collect()) == sorted((key, *first) for key, first in expected.items())
+    empty = drop_later_repeats(df.where("id < 0"), "id", ["f", "line"], broadcast_keys)
+    assert empty.columns == df.columns and empty.count() == 0
+
+
 def test_exact_ratio_rounds_once(spark):
     df = spark.createDataFrame(
         [(D("12344.96"), D("100000.00")), (D("-0.05"), D("1.00")), (D("1.00"), D("0.00")), (D("2.00"), D("3.00")), (D("-2.00"), D("3.00")), (None, D("1.00"))],
