@@ -9,6 +9,7 @@ the build while the customer dimension is materialised, before any table changes
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,6 @@ from ordermart.sources.warehouse import (
 )
 
 _DIM_KEYS = {
-    "dim_customer": ("customer_key", ["customer_id"]),
     "dim_product": ("product_key", ["product_id"]),
     "dim_geo": ("geo_key", GEO_COLUMNS),
     "dim_ship_mode": ("ship_mode_key", ["ship_mode"]),
@@ -34,7 +34,7 @@ def star_checks(star: Star) -> list[DataFrame]:
     """Primary, unique, not-null and foreign-key checks of all five tables."""
     tables = star.tables()
     checks = []
-    for name, (key, natural) in _DIM_KEYS.items():
+    for name, (key, natural) in {"dim_customer": ("customer_key", list(star.customer_natural)), **_DIM_KEYS}.items():
         dim = tables[name]
         checks += [not_null_check(name, dim, [key, "created_at"]), unique_check(name, dim, [key]), unique_check(name, dim, natural)]
     fact = star.fact_sales
@@ -56,7 +56,7 @@ def write_star(spark: SparkSession, star: Star, root: str) -> tuple[dict[str, st
     try:
         for name, df in star.tables().items():
             versions[name] = write_version(df, root, name)
-        stored = Star(**{name: read_version(spark, root, version) for name, version in versions.items()})
+        stored = replace(star, **{name: read_version(spark, root, version) for name, version in versions.items()})
         raise_on_violations(star_checks(stored))
     except BaseException:
         discard_versions(spark, root, versions)

@@ -73,13 +73,14 @@ def dim_ship_mode(stg: DataFrame, run_ts, scratch: str | None = None) -> DataFra
 
 @dataclass
 class Star:
-    """The five tables of one build."""
+    """The five tables of one build. ``customer_natural`` tells the rows of ``dim_customer`` apart."""
 
     dim_customer: DataFrame
     dim_product: DataFrame
     dim_geo: DataFrame
     dim_ship_mode: DataFrame
     fact_sales: DataFrame
+    customer_natural: tuple[str, ...] = ("customer_id",)
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -98,15 +99,22 @@ def resolve_keys(stg: DataFrame, customers: DataFrame, products: DataFrame, geos
     their measured size allows and otherwise splits skewed keys (one customer can hold
     a large share of the lines) across tasks.
     """
-    out = lookup_key(stg, customers, "customer_id", "customer_key")
-    out = lookup_key(out, products, "product_id", "product_key")
+    return resolve_other_keys(lookup_key(stg, customers, "customer_id", "customer_key"), products, geos, modes)
+
+
+def resolve_other_keys(stg: DataFrame, products: DataFrame, geos: DataFrame, modes: DataFrame) -> DataFrame:
+    """Staging lines with the keys of all dimensions but the customers'."""
+    out = lookup_key(stg, products, "product_id", "product_key")
     out = lookup_composite_key(out, geos, GEO_COLUMNS, "geo_key", blank_safe=["postal_code"])
     return lookup_key(out, modes, "ship_mode", "ship_mode_key")
 
 
 def fact_lines(stg: DataFrame, customers: DataFrame, products: DataFrame, geos: DataFrame, modes: DataFrame, run_ts) -> DataFrame:
     """Fact rows without ``sales_key`` (enough for the quality checks)."""
-    resolved = resolve_keys(stg, customers, products, geos, modes)
+    return fact_columns(resolve_keys(stg, customers, products, geos, modes), run_ts)
+
+
+def fact_columns(resolved: DataFrame, run_ts) -> DataFrame:
     return resolved.withColumn("loaded_at", run_timestamp(run_ts)).select(
         *[c for c in FACT_COLUMNS if c != "sales_key"]
     )
@@ -115,7 +123,10 @@ def fact_lines(stg: DataFrame, customers: DataFrame, products: DataFrame, geos:
 def fact_sales(
     stg: DataFrame, customers: DataFrame, products: DataFrame, geos: DataFrame, modes: DataFrame, run_ts, scratch: str | None = None
 ) -> DataFrame:
-    lines = fact_lines(stg, customers, products, geos, modes, run_ts)
+    return numbered_fact(fact_lines(stg, customers, products, geos, modes, run_ts), scratch)
+
+
+def numbered_fact(lines: DataFrame, scratch: str | None = None) -> DataFrame:
     return assign_dense_keys(lines, "sales_key", [F.col("row_id").asc_nulls_first()], scratch=scratch).select(*FACT_COLUMNS)
 
 
