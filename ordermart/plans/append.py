@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ordermart.operators.dimensions import greatest_members
 from ordermart.operators.keys import assign_dense_keys
 from ordermart.plans.build import star_checks
-from ordermart.plans.star import Star, default_run_ts, resolve_keys, run_timestamp
+from ordermart.plans.star import STAR_TABLES, Star, default_run_ts, resolve_keys, run_timestamp
 from ordermart.plans.validation import raise_on_violations, unique_check
 from ordermart.schemas import (
     DIM_CUSTOMER_COLUMNS, DIM_GEO_COLUMNS, DIM_PRODUCT_COLUMNS, DIM_SHIP_MODE_COLUMNS, FACT_COLUMNS, GEO_COLUMNS,
@@ -76,7 +76,7 @@ def append_loads(spark: SparkSession, lines: DataFrame, root: str, run_ts: dt.da
     ``ValidationError``. ``run_ts`` stamps new rows and defaults to the newest load added.
     """
     current = current_versions(spark, root)
-    known = Star(**{name: read_warehouse_table(spark, root, name) for name in Star.__dataclass_fields__})
+    known = Star(**{name: read_warehouse_table(spark, root, name) for name in STAR_TABLES})
     scratch, versions = new_scratch_dir(spark, root), {}
     try:
         in_range = known.fact_sales.where(F.col("row_id").between(*lines.agg(F.min("row_id"), F.max("row_id")).first()))

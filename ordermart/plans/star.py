@@ -71,6 +71,9 @@ def dim_ship_mode(stg: DataFrame, run_ts, scratch: str | None = None) -> DataFra
     return with_surrogate_key(members, "ship_mode_key", ["ship_mode"], run_timestamp(run_ts), DIM_SHIP_MODE_COLUMNS, scratch)
 
 
+STAR_TABLES = ["dim_customer", "dim_product", "dim_geo", "dim_ship_mode", "fact_sales"]
+
+
 @dataclass
 class Star:
     """The five tables of one build. ``customer_natural`` tells the rows of ``dim_customer`` apart."""
@@ -83,13 +86,7 @@ class Star:
     customer_natural: tuple[str, ...] = ("customer_id",)
 
     def tables(self) -> dict[str, DataFrame]:
-        return {
-            "dim_customer": self.dim_customer,
-            "dim_product": self.dim_product,
-            "dim_geo": self.dim_geo,
-            "dim_ship_mode": self.dim_ship_mode,
-            "fact_sales": self.fact_sales,
-        }
+        return {name: getattr(self, name) for name in STAR_TABLES}
 
 
 def resolve_keys(stg: DataFrame, customers: DataFrame, products: DataFrame, geos: DataFrame, modes: DataFrame) -> DataFrame:
