@@ -18,9 +18,10 @@ from ordermart.functions.dates import utc_date
 from ordermart.functions.money import money_sum
 from ordermart.functions.parsing import parse_date, parse_plain_decimal, parse_whole_number
 from ordermart.functions.text import MISSING_TOKENS, strip_unicode_space
+from ordermart.operators.dedupe import BROADCAST_ROWS, mark_rows, repeated_rows
 from ordermart.plans.extract import (
     PARSED_EXTRACT_LINES_SQL,
-    clean_cells, clean_orders, data_lines, extract_inputs, lines_of_accepted_files,
+    clean_cells, clean_orders, data_lines, extract_inputs, lines_by_row_id, lines_of_accepted_files,
 )
 from ordermart.plans.headers import validate_file_headers
 from ordermart.plans.star import customer_keys, default_run_ts, dim_product, dim_ship_mode, staging_of, with_key_markers
@@ -32,13 +33,15 @@ _DATA_COLUMNS = [c for c in ORDER_LINE_COLUMNS if c != "row_id"]
 def duplicate_row_ids(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Row ids on two or more data lines: copies, whether they disagree, the line kept, the files.
 
-    First a cheap count per row id (only the id column is shuffled), then the full
-    lines of the repeated ids are compared. Two lines agree when all 20 other cleaned
-    columns are equal, NULL equal to NULL.
+    Repeated ids are found from the ids alone; only their lines are cleaned, shuffled and
+    compared. Two lines agree when all 20 other cleaned columns are equal, NULL equal to NULL.
     """
-    data = data_lines(lines, files)
-    repeated = data.groupBy("row_id").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
-    rows = data.join(repeated, "row_id", "left_semi")
+    place = ["source_file", "line_no"]
+    keyed = lines_by_row_id(lines, files)
+    repeated = repeated_rows(keyed, "_id", place)
+    few = repeated.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    # The few lines left are dealt anew, so that cleaning them is apart from searching all lines.
+    rows = clean_cells(mark_rows(keyed, repeated, place, "_repeated", few).where("_repeated").repartition(*place))
     payload = F.struct(*_DATA_COLUMNS)
     agg = rows.groupBy("row_id").agg(
         F.count(F.lit(1)).alias("copies"),

@@ -47,6 +47,14 @@ def test_later_repeats_go_wherever_they_are(spark, broadcast_keys):
     assert empty.columns == df.columns and empty.count() == 0
 
 
+def test_many_repeated_keys_go_without_grouping_whole_rows(spark):
+    df = spark.range(500_000).selectExpr("id % 240000 AS id", "'f' AS f", "id AS line", "repeat('v', 20) AS v")
+    kept = drop_later_repeats(df, "id", ["f", "line"])
+    assert kept.agg(F.count("id"), F.max("line")).first() == (240_000, 239_999)
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if "Aggregate" in step and " v#" in step]
+
+
 def test_exact_ratio_rounds_once(spark):
     df = spark.createDataFrame(
         [(D("12344.96"), D("100000.00")), (D("-0.05"), D("1.00")), (D("1.00"), D("0.00")), (D("2.00"), D("3.00")), (D("-2.00"), D("3.00")), (None, D("1.00"))],
