@@ -34,7 +34,7 @@ def _write_batch(output_dir: str):
 
 
 def start_file_monitor(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                       files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                       files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     counts = file_line_counts(read_extract_stream(spark, landing_dir, files_per_batch))
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(_write_batch(output_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

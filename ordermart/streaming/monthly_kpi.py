@@ -40,7 +40,7 @@ def _write_result(result_dir: str):
 
 
 def start_monthly_kpi(spark: SparkSession, landing_dir: str, result_dir: str, checkpoint_dir: str,
-                      files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                      files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     sums = monthly_sums(read_staging_stream(spark, landing_dir, files_per_batch))
     writer = sums.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(_write_result(result_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
