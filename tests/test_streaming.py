@@ -87,6 +87,20 @@ def test_ingest_writes_a_row_only_when_its_winner_changes(spark, setup):
     assert [written_ids(spark, out, batch) for batch in (0, 1)] == [[1, 2], [3]]
 
 
+def test_one_batch_takes_all_landed_files(spark, setup):
+    manifest, land, all_lines, tmp = setup
+    for name in FILES:
+        land(name)
+    staging, monitor, landing = str(tmp / "staging"), str(tmp / "monitor"), str(tmp / "landing")
+    ingest.start_extract_ingest(spark, landing, lambda _: manifest, staging, str(tmp / "ckpt")).awaitTermination()
+    file_monitor.start_file_monitor(spark, landing, monitor, str(tmp / "ckpt2")).awaitTermination()
+    for out in (staging, monitor):
+        assert [path.name for path in (tmp / out).glob("batch_id=*")] == ["batch_id=0"]
+    want = clean_orders(all_lines, manifest)
+    got = ingest.ingested_staging(spark, staging).select(*want.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_ingest_waits_for_a_late_manifest_row(spark, setup):
     manifest, land, _, tmp = setup
     out, ckpt, landing = str(tmp / "staging"), str(tmp / "ckpt"), str(tmp / "landing")
