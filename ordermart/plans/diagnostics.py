@@ -18,7 +18,7 @@ from ordermart.functions.dates import utc_date
 from ordermart.functions.money import money_sum
 from ordermart.functions.parsing import parse_date, parse_plain_decimal, parse_whole_number
 from ordermart.functions.text import MISSING_TOKENS, strip_unicode_space
-from ordermart.operators.dedupe import BROADCAST_ROWS, mark_rows, repeated_rows
+from ordermart.operators.dedupe import list_repeats, mark_rows
 from ordermart.plans.extract import (
     PARSED_EXTRACT_LINES_SQL,
     clean_cells, clean_orders, data_lines, extract_inputs, lines_by_row_id, lines_of_accepted_files,
@@ -38,10 +38,9 @@ def duplicate_row_ids(lines: DataFrame, files: DataFrame) -> DataFrame:
     """
     place = ["source_file", "line_no"]
     keyed = lines_by_row_id(lines, files)
-    repeated = repeated_rows(keyed, "_id", place)
-    few = repeated.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    repeated = list_repeats(keyed, "_id", place, later=False)
     # The few lines left are dealt anew, so that cleaning them is apart from searching all lines.
-    rows = clean_cells(mark_rows(keyed, repeated, place, "_repeated", few).where("_repeated").repartition(*place))
+    rows = clean_cells(mark_rows(keyed, repeated, place, "_repeated").where("_repeated").repartition(*place))
     payload = F.struct(*_DATA_COLUMNS)
     agg = rows.groupBy("row_id").agg(
         F.count(F.lit(1)).alias("copies"),

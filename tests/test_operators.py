@@ -55,6 +55,14 @@ def test_many_repeated_keys_go_without_grouping_whole_rows(spark):
     assert not [step for step in plan.splitlines() if "Aggregate" in step and " v#" in step]
 
 
+def test_rows_stay_where_they_are_read_however_many_repeat(spark):
+    df = spark.range(100_000).selectExpr("id % 7 AS id", "'f' AS f", "id AS line", "repeat('v', 20) AS v")
+    kept = drop_later_repeats(df, "id", ["f", "line"], 1000)
+    assert sorted(row["line"] for row in kept.collect()) == list(range(7))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "ShuffledHashJoin" not in plan
+
+
 def test_exact_ratio_rounds_once(spark):
     df = spark.createDataFrame(
         [(D("12344.96"), D("100000.00")), (D("-0.05"), D("1.00")), (D("1.00"), D("0.00")), (D("2.00"), D("3.00")), (D("-2.00"), D("3.00")), (None, D("1.00"))],
