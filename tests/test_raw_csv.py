@@ -6,6 +6,8 @@ import random
 
 import pytest
 
+from ordermart.plans import extract
+from ordermart.schemas import ORDER_LINE_COLUMNS
 from ordermart.sources.csv import read_raw_csv, write_clean_csv
 
 COLUMNS = ["row_id", "product_name", "sales"]
@@ -87,3 +89,16 @@ def test_written_values_come_back_unchanged(spark, tmp_path):
     write_clean_csv(spark.createDataFrame([(value, number) for number, value in enumerate(values)], "value string, number int"), str(tmp_path / "out"))
     back = spark.read.csv(str(tmp_path / "out"), header=True, escape='"', multiLine=True)
     assert {row.value for row in back.collect()} == set(values)
+
+
+def test_cleaning_a_folder_sends_the_headers_to_the_lines(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    (folder / "a.csv").write_text(",".join(ORDER_LINE_COLUMNS) + "\n1,A\n2,B\n")
+
+    def plan(spark, lines, files, path):
+        return extract.lines_of_accepted_files(lines, files)._jdf.queryExecution().executedPlan().toString()
+
+    monkeypatch.setattr(extract, "write_clean_orders", plan)
+    found = extract.clean_csv_folder(spark, str(folder), str(tmp_path / "clean"))
+    assert "BroadcastHashJoin [source_file" in found and "SortMergeJoin [source_file" not in found
