@@ -91,7 +91,7 @@ def recreate_warehouse(spark: SparkSession, stg: DataFrame, root: str, run_ts=No
     try:
         staged = read_version(spark, root, versions[STAGING_TABLE])
         raise_on_violations(staging_checks(staged))
-        versions |= write_star(spark, build_star(staged, run_ts or default_run_ts(staged), scratch), root)[0]
+        versions |= write_star(spark, build_star(staged, run_ts or default_run_ts(staged), scratch, checked=True), root)[0]
         publish_versions(spark, root, versions)
     except BaseException:
         discard_versions(spark, root, versions)

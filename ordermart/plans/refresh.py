@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.plans.build import write_star
-from ordermart.plans.extract import clean_cells, clean_orders, extract_inputs, lines_of_accepted_files
+from ordermart.plans.extract import CLEAN_COLUMNS, clean_cells, clean_orders, extract_inputs, lines_of_accepted_files
 from ordermart.plans.headers import validate_file_headers
 from ordermart.plans.kpis import KPI_REPORTS
 from ordermart.plans.load import STAGING_TABLE, newest_arrival, write_staging
@@ -58,18 +58,18 @@ def refresh_warehouse(spark: SparkSession, lines: DataFrame, files: DataFrame, r
     scratch = new_scratch_dir(spark, root)
     versions: dict[str, str] = {}
     try:
-        clean = materialize(clean_orders(lines, files), f"{scratch}/clean")
-        counts = extract_counts(lines, files, clean.count())
-        versions |= write_staging(spark, clean, root, ts)
+        # Staging holds every clean column, so the clean lines are stored only there.
+        versions |= write_staging(spark, clean_orders(lines, files), root, ts)
         stg = read_version(spark, root, versions[STAGING_TABLE])
-        tables, star = write_star(spark, build_star(stg, ts, scratch), root)
+        counts = extract_counts(lines, files, stg.count())
+        tables, star = write_star(spark, build_star(stg, ts, scratch, checked=True), root)
         versions |= tables
         scorecard = materialize(quality.quality_scorecard(stg, star.fact_sales), f"{scratch}/scorecard")
         reports = {name: report(stg) for name, report in KPI_REPORTS.items()}
         reports |= {name: scorecard.select(*columns) for name, columns in QUALITY_REPORTS.items()}
         for name, report in reports.items():
             versions[f"reports/{name}"] = write_version(report, root, f"reports/{name}")
-        write_clean_csv(clean, table_dir(root, CLEAN_OUTPUT))
+        write_clean_csv(stg.select(*CLEAN_COLUMNS), table_dir(root, CLEAN_OUTPUT))
         publish_versions(spark, root, versions)
     except BaseException:
         discard_versions(spark, root, versions)

@@ -72,6 +72,7 @@ def dim_ship_mode(stg: DataFrame, run_ts, scratch: str | None = None) -> DataFra
 
 
 STAR_TABLES = ["dim_customer", "dim_product", "dim_geo", "dim_ship_mode", "fact_sales"]
+BROADCAST_MEMBERS = 200_000  # places or ship modes that every task may hold, at about 200 bytes each
 
 
 @dataclass
@@ -127,11 +128,37 @@ def numbered_fact(lines: DataFrame, scratch: str | None = None) -> DataFrame:
     return assign_dense_keys(lines, "sales_key", [F.col("row_id").asc_nulls_first()], scratch=scratch).select(*FACT_COLUMNS)
 
 
-def build_star(stg: DataFrame, run_ts, scratch: str | None = None) -> Star:
+def broadcast_if_few(dim: DataFrame) -> DataFrame:
+    """``dim``, sent to every task in joins if it has few enough members, so that lines stay where they are."""
+    return F.broadcast(dim) if dim.limit(BROADCAST_MEMBERS + 1).count() <= BROADCAST_MEMBERS else dim
+
+
+def fact_of_checked_lines(
+    stg: DataFrame, customers: DataFrame, products: DataFrame, geos: DataFrame, modes: DataFrame, run_ts, scratch: str | None = None
+) -> DataFrame:
+    """The rows of :func:`fact_sales`, for lines whose row ids are known to be set and all different.
+
+    Lines are numbered, and customers and products looked up, from row ids and natural keys alone.
+    Whole lines are then shuffled once, to meet their keys.
+    """
+    keys = assign_dense_keys(stg.select("row_id"), "sales_key", [F.col("row_id").asc()], scratch=scratch)
+    for dim, natural, key in ((customers, "customer_id", "customer_key"), (products, "product_id", "product_key")):
+        found = stg.select("row_id", natural).join(dim.select(natural, key), natural)
+        keys = keys.join(found.select("row_id", key), "row_id", "left")
+    placed = lookup_composite_key(stg, broadcast_if_few(geos), GEO_COLUMNS, "geo_key", blank_safe=["postal_code"])
+    lines = lookup_key(placed, broadcast_if_few(modes), "ship_mode", "ship_mode_key")
+    return lines.join(keys, "row_id").withColumn("loaded_at", run_timestamp(run_ts)).select(*FACT_COLUMNS)
+
+
+def build_star(stg: DataFrame, run_ts, scratch: str | None = None, checked: bool = False) -> Star:
     """All five tables as DataFrames over ``stg``. Their numbered rows are stored in ``scratch``,
-    a folder that the caller removes after writing the tables, or else in checkpoints."""
+    a folder that the caller removes after writing the tables, or else in checkpoints.
+
+    ``checked`` says that the row ids of ``stg`` were found to be set and all different, which
+    lets the fact be built with far less shuffling."""
     dims = [dim(stg, run_ts, scratch) for dim in (dim_customer, dim_product, dim_geo, dim_ship_mode)]
-    return Star(*dims, fact_sales(stg, *dims, run_ts, scratch))
+    fact = fact_of_checked_lines if checked else fact_sales
+    return Star(*dims, fact(stg, *dims, run_ts, scratch))
 
 
 def star_fact_lines(stg: DataFrame, run_ts) -> DataFrame:

@@ -99,6 +99,32 @@ def test_refresh_summary(spark, sf, tmp_path):
     assert any(n.endswith(".csv") for n in os.listdir(os.path.join(root, refresh.CLEAN_OUTPUT)))
 
 
+def test_refresh_stores_lines_only_in_its_tables(spark, sf, tmp_path, monkeypatch):
+    from ordermart.operators import keys
+    from ordermart.sources.warehouse import materialize
+
+    stored = []
+
+    def noted(df, path):
+        stored.append(df.columns)
+        return materialize(df, path)
+
+    for module in (keys, refresh):
+        monkeypatch.setattr(module, "materialize", noted)
+    lines, files = extract_inputs(spark, sf)
+    refresh.refresh_warehouse(spark, lines, files, str(tmp_path / "wh"), RUN_TS)
+    assert stored and not [columns for columns in stored if "order_id" in columns]
+
+
+def test_fact_of_checked_lines_is_the_same(spark, sf, tmp_path):
+    stg = staging_of(spark, sf)
+    some = F.col("row_id") % 5 == 0  # these lines lack the keys of all dimensions
+    stg = stg.withColumns({c: F.when(~some, F.col(c)) for c in ("customer_id", "product_id", "state", "ship_mode")})
+    facts = [build_star(stg, RUN_TS, str(tmp_path / str(checked)), checked=checked).fact_sales for checked in (False, True)]
+    assert facts[0].dtypes == facts[1].dtypes
+    assert rows(facts[0]) == rows(facts[1])
+
+
 def test_writers_refuse_foreign_folders(spark, sf, tmp_path):
     from ordermart.sources.csv import write_clean_csv
 
